@@ -1,0 +1,2 @@
+SELECT transaction_key, fan_country, fan_ip, fan_email_token, billing_country, issuer_country, issuer_name, issuer_bin
+FROM flagged

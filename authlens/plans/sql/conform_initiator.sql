@@ -1,0 +1,2 @@
+SELECT transaction_key, transaction_type_raw, transaction_initiator, fan_reference, has_placeholder_fan_reference
+FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, payment_method_raw, card_product, card_scheme, card_bin, has_invalid_card_bin FROM flagged

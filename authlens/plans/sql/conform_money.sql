@@ -1,0 +1 @@
+SELECT transaction_key, gateway, currency, amount FROM flagged

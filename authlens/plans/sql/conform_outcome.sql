@@ -1,0 +1,3 @@
+SELECT transaction_key, gateway_status, is_approved, authorisation_code, has_sentinel_auth_code,
+       decline_reason_raw, has_auth_code_contamination
+FROM flagged

@@ -1,0 +1,2 @@
+SELECT transaction_key, gateway, merchant_account, psp_reference, scheme_reference, has_precision_lost_scheme_ref
+FROM flagged

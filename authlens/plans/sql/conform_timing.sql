@@ -1,0 +1,2 @@
+SELECT transaction_key, creation_clock_raw, creation_seconds_into_hour, source_timezone, has_resolvable_timestamp
+FROM flagged

@@ -1,0 +1,2 @@
+SELECT transaction_key, avs_response_raw, cvc2_response_raw, three_ds_enrolment_raw, three_ds_outcome_raw
+FROM flagged

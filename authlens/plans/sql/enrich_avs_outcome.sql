@@ -1,0 +1 @@
+SELECT transaction_key, avs_response_raw, avs_code_std, avs_outcome FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, amount_usd, creator_share_usd, reporting_date FROM flagged

@@ -1,0 +1,3 @@
+SELECT transaction_key, decline_reason_raw, decline_reason_std, decline_category, is_retryable_decline,
+       recovery_lever, business_action
+FROM flagged

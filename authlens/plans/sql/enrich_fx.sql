@@ -1,0 +1 @@
+SELECT transaction_key, currency, amount_usd, fx_basis, is_reporting_currency FROM flagged

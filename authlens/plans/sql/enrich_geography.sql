@@ -1,0 +1 @@
+SELECT transaction_key, fan_country, geo_corridor, region FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, initiator_inferred, mit_stage FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, issuer_name_std, issuer_segment, card_product_std FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, transaction_purpose, amount_band FROM flagged

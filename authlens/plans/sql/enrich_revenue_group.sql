@@ -1,0 +1 @@
+SELECT transaction_key, revenue_stream, payment_group FROM flagged

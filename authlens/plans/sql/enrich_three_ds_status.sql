@@ -1,0 +1 @@
+SELECT transaction_key, gateway, three_ds_status FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, dq_suspected_duplicate_charge, dq_duplicate_charge_extra FROM flagged

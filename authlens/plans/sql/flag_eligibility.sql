@@ -1,0 +1 @@
+SELECT transaction_key, is_analysis_eligible, is_payment FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, record_hash, dq_exact_duplicate_row FROM flagged

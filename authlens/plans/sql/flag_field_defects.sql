@@ -1,0 +1,5 @@
+SELECT transaction_key, dq_missing_timestamp, dq_missing_card_scheme, dq_missing_initiator, dq_missing_avs,
+       dq_non_reporting_currency, dq_missing_fan_reference, dq_missing_issuer_country,
+       dq_unlabelled_card_verification, dq_placeholder_fan_reference, dq_scheme_ref_precision_lost,
+       dq_invalid_card_bin
+FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, dq_issue_count FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, issuer_name_std, dq_issuer_name_variant FROM flagged

@@ -1,0 +1 @@
+SELECT transaction_key, psp_reference, dq_psp_reference_collision FROM flagged

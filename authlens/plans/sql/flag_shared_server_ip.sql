@@ -1,0 +1 @@
+SELECT transaction_key, fan_ip, dq_shared_server_ip FROM flagged

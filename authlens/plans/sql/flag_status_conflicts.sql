@@ -1,0 +1,3 @@
+SELECT transaction_key, dq_status_reason_conflict, dq_auth_code_contamination, dq_sentinel_auth_code,
+       dq_approved_without_auth_code, dq_decline_without_reason
+FROM flagged

@@ -1,0 +1,3 @@
+SELECT md5(record_hash || '|' || CAST(record_occurrence AS VARCHAR)) AS transaction_key,
+       record_hash, record_occurrence, psp_reference
+FROM numbered

@@ -1,0 +1 @@
+SELECT transaction_key, gateway, is_approved, amount_usd, payment_group FROM base

@@ -1,0 +1 @@
+SELECT transaction_key, gateway, dq_issue_count, is_analysis_eligible, is_payment FROM flagged

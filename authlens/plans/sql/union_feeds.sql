@@ -1,0 +1,2 @@
+SELECT gateway, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE is_approved) AS BIGINT) AS approvals
+FROM flagged GROUP BY gateway
