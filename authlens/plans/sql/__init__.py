@@ -9,6 +9,8 @@ from __future__ import annotations
 from importlib import resources
 
 CORE = "flagged_attempts"
+# Helper statements used by the tests, not jobs of their own.
+HELPERS = ("flagged_single_copy_keys",)
 
 
 def _text(name: str) -> str:
@@ -17,7 +19,7 @@ def _text(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name[:-4] != CORE
+        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name[:-4] not in (CORE, *HELPERS)
     )
 
 

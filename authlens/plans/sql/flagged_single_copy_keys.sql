@@ -1,0 +1,2 @@
+SELECT transaction_key FROM flagged
+QUALIFY count(*) OVER (PARTITION BY record_hash) = 1
