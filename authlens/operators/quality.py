@@ -139,27 +139,48 @@ def _mark(df: DataFrame, keys: DataFrame, on: list[str], flag: str) -> DataFrame
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def group_flags(df: DataFrame, cfg: Config) -> DataFrame:
-    """Add the four group-level flags to enriched rows."""
-    out = _mark(df, colliding_references(df), ["psp_reference"], "dq_psp_reference_collision")
-    out = _mark(out, variant_issuer_names(df), ["issuer_name_std"], "dq_issuer_name_variant")
-    out = _mark(out, shared_ips(df, cfg.shared_ip_min_countries), ["fan_ip"], "dq_shared_server_ip")
-
-    groups = repeated_charge_groups(df).withColumn("_repeated", F.lit(True))
+def apply_group_flags(
+    df: DataFrame,
+    references: DataFrame,
+    issuer_names: DataFrame,
+    ips: DataFrame,
+    charge_groups: DataFrame,
+) -> DataFrame:
+    """Mark rows whose group is in one of the offending-group tables.
+
+    ``charge_groups`` holds the repeated charge groups (``CHARGE_GROUP``
+    keys) with ``_first_key``, the key of each group's first approval.
+    """
+    out = _mark(df, references, ["psp_reference"], "dq_psp_reference_collision")
+    out = _mark(out, issuer_names, ["issuer_name_std"], "dq_issuer_name_variant")
+    out = _mark(out, ips, ["fan_ip"], "dq_shared_server_ip")
+
+    groups = charge_groups.withColumn("_repeated", F.lit(True))
     out = charge_key(out).join(groups, list(CHARGE_GROUP), "left")
     suspected = F.col("is_approved") & F.coalesce(F.col("_repeated"), F.lit(False)) & F.col(
         "fan_email_token"
     ).isNotNull() & (F.col("amount") > 0)
-    suspected = F.coalesce(suspected, F.lit(False))
-    out = out.withColumn("dq_suspected_duplicate_charge", suspected)
+    out = out.withColumn("dq_suspected_duplicate_charge", F.coalesce(suspected, F.lit(False)))
     out = out.withColumn(
         "dq_duplicate_charge_extra",
-        F.col("dq_suspected_duplicate_charge") & (F.col("transaction_key") != F.col("_first_key")),
+        F.coalesce(
+            F.col("dq_suspected_duplicate_charge") & (F.col("transaction_key") != F.col("_first_key")), F.lit(False)
+        ),
     )
-    out = out.withColumn("dq_duplicate_charge_extra", F.coalesce("dq_duplicate_charge_extra", F.lit(False)))
     return out.drop("_bin_key", "_first_key", "_repeated")
 
 
+def group_flags(df: DataFrame, cfg: Config) -> DataFrame:
+    """Add the four group-level flags to enriched rows."""
+    return apply_group_flags(
+        df,
+        colliding_references(df),
+        variant_issuer_names(df),
+        shared_ips(df, cfg.shared_ip_min_countries),
+        repeated_charge_groups(df),
+    )
+
+
 def issue_count(flags: tuple[str, ...] = SCORED_FLAGS) -> Column:
     return reduce(lambda a, b: a + b, [F.col(f).cast("int") for f in flags]).cast("int")
 

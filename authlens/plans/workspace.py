@@ -46,3 +46,15 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 def named_table_path(spark: SparkSession, name: str) -> str:
     """A stable location for a published table of this run (rewritten in place)."""
     return f"{run_folder(spark)}/published/{name}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
