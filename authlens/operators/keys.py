@@ -33,14 +33,28 @@ def record_hash(columns: Sequence[str] = HASHED_COLUMNS):
     return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in columns]))
 
 
-def key_rows(df: DataFrame, columns: Sequence[str] = HASHED_COLUMNS, salt_buckets: int = 64) -> DataFrame:
+def key_rows(
+    df: DataFrame,
+    columns: Sequence[str] = HASHED_COLUMNS,
+    salt_buckets: int = 64,
+    stable_input: bool = True,
+) -> DataFrame:
     """Add ``record_hash``, ``record_occurrence`` and ``transaction_key``.
 
-    The row id used to order copies is taken once at the scan, so a
-    recomputed task numbers the same rows the same way.  Which copy of a
-    hash gets which number is otherwise arbitrary by design.
+    Spark evaluates the input twice (once for the numbering, once for the
+    bucket sizes), so the row id that orders copies must come out the same
+    both times.  A file scan or a written table gives the same rows in the
+    same partitions on every evaluation, and so does any recomputed task of
+    it.  For any other input (in-memory rows shuffled round-robin, a random
+    sample) pass ``stable_input=False``: the rows and their ids are then
+    written once to the session's checkpoint folder and both branches read
+    that copy.  Which copy of a hash gets which number is otherwise
+    arbitrary by design.
     """
-    rows = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("record_hash", record_hash(columns))
+    rows = df.withColumn("_rid", F.monotonically_increasing_id())
+    if not stable_input:
+        rows = rows.checkpoint(eager=True)
+    rows = rows.withColumn("record_hash", record_hash(columns))
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64("_rid"), F.lit(salt_buckets)))
     local = rows.withColumn(
         "_local_no", F.row_number().over(Window.partitionBy("record_hash", "_salt").orderBy("_rid"))

@@ -25,8 +25,21 @@ def test_hot_group_of_copies_is_numbered_across_buckets(spark):
     # Made-up rows for the test: one content repeated 3,000 times plus a few singles.
     rows = [("vendor1", "P1", "9.99")] * 3000 + [("vendor2", f"P{i}", "1.00") for i in range(5)]
     df = spark.createDataFrame(rows, "vendor string, psp_reference string, amount string").repartition(6)
-    keyed = key_rows(df, columns=("vendor", "psp_reference", "amount"), salt_buckets=16)
-    hot = keyed.filter(F.col("psp_reference") == "P1")
+    # A round-robin shuffle of in-memory rows is not a stable scan.
+    keyed = key_rows(df, columns=("vendor", "psp_reference", "amount"), salt_buckets=16, stable_input=False)
+    hot = keyed.filter(F.col("vendor") == "vendor1")
     occ = sorted(r[0] for r in hot.select("record_occurrence").collect())
     assert occ == list(range(1, 3001))
     assert keyed.select("transaction_key").distinct().count() == 3005
+
+
+def test_hot_group_from_a_written_table_needs_no_checkpoint(spark, scratch):
+    # Made-up rows for the test, written once so that every scan is the same.
+    rows = [("vendor1", "P1", "9.99")] * 2000 + [("vendor2", f"P{i}", "1.00") for i in range(7)]
+    spark.createDataFrame(rows, "vendor string, psp_reference string, amount string").repartition(5).write.parquet(
+        f"{scratch}/rows"
+    )
+    keyed = key_rows(spark.read.parquet(f"{scratch}/rows"), columns=("vendor", "psp_reference", "amount"), salt_buckets=16)
+    occ = sorted(r[0] for r in keyed.filter(F.col("vendor") == "vendor1").select("record_occurrence").collect())
+    assert occ == list(range(1, 2001))
+    assert keyed.select("transaction_key").distinct().count() == 2007
