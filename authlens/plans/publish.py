@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT, Config
-from authlens.operators import analyses, checks, marts
+from authlens.operators import analyses, checks, docs, marts
 from authlens.operators.checks import DataTest
 from authlens.plans.build import analysis_base, build_flagged, flagged_attempts, load_feed, load_maps
 from authlens.plans.workspace import named_table_path
@@ -70,6 +70,29 @@ PUBLISHED = {
     "regional_performance": lambda f: marts.regional_performance(analysis_base(f)),
 }
 
+def write_published(flagged: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write every published table under ``out_dir`` with its column
+    definitions attached (replacing earlier output); table name -> path."""
+    paths = {}
+    for name, make in PUBLISHED.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        docs.describe(make(flagged)).write.mode("overwrite").parquet(path)
+        paths[name] = path
+    return paths
+
+
+def document_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Data dictionary of the published layers.
+
+    Publishes the tables of the build with their definitions attached, then
+    reads them back: one row per layer and column with its type, the
+    definition a reader of that table sees, and how many rows fill it.
+    """
+    flagged = flagged_attempts(spark, sf_dir, DEFAULT)
+    paths = write_published(flagged, named_table_path(spark, "documented"))
+    return docs.column_catalog({name: spark.read.parquet(path) for name, path in paths.items()})
+
+
 ERROR_CHECKS = ("row count conserved", "payments reconcile", "quality and base keys in fact")
 
 
@@ -84,11 +107,7 @@ def build_all(spark: SparkSession, sf_dir: str, out_dir: str, cfg: Config = DEFA
     raw = load_feed(spark, sf_dir)
     maps = load_maps(spark, sf_dir)
     flagged = spark.read.parquet(build_flagged(spark, raw, maps, cfg))
-    paths = {}
-    for name, make in PUBLISHED.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        make(flagged).write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = write_published(flagged, out_dir)
     fact = spark.read.parquet(paths["attempt_fact"])
     base = spark.read.parquet(paths["analysis_base"])
     quality = spark.read.parquet(paths["quality_table"])
