@@ -1,8 +1,12 @@
 """Conform each gateway's raw rows onto one shared contract.
 
 A gateway is described by a mapping ``contract column -> Column`` over its
-raw rows, so a further gateway is one more mapping.  The two feeds are then
-stacked by column name.  Every rule is a built-in expression (no UDF).
+raw rows, so a further gateway is one more mapping.  ``conform`` evaluates
+all gateways in one projection: each contract column is a ``CASE`` on the
+vendor over the gateways' rules (a rule shared by every gateway is used as
+is).  The keyed rows are therefore read once, with no union of filtered
+copies that would make Spark evaluate the keying twice.  Every rule is a
+built-in expression (no UDF).
 """
 
 from __future__ import annotations
@@ -162,6 +166,23 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
     return out
 
 
+def _by_gateway(column: str, rules: dict[str, dict[str, Column]]) -> Column:
+    """One contract column over all gateways: a CASE on the vendor, or the
+    shared rule itself when every gateway uses the same expression."""
+    exprs = [(g, r[column]) for g, r in rules.items()]
+    if len({str(e) for _, e in exprs}) == 1:
+        return exprs[0][1]
+    gateway, expr = exprs[0]
+    out = F.when(F.col("vendor") == gateway, expr)
+    for gateway, expr in exprs[1:]:
+        out = out.when(F.col("vendor") == gateway, expr)
+    return out
+
+
 def conform(keyed: DataFrame, gateways: dict[str, Callable[[], dict[str, Column]]] = GATEWAYS) -> DataFrame:
-    """All known gateways conformed and stacked; other vendor values drop out."""
-    return union_feeds(*[conform_gateway(keyed, g, rules()) for g, rules in gateways.items()])
+    """All known gateways conformed in one pass; other vendor values drop out."""
+    rules = {g: make() for g, make in gateways.items()}
+    exprs = [F.col(k) for k in KEY_COLUMNS] + [
+        _by_gateway(c, rules).alias(c) for c in CONTRACT_COLUMNS if c not in KEY_COLUMNS
+    ]
+    return keyed.filter(F.col("vendor").isin(*rules)).select(*exprs)

@@ -144,15 +144,15 @@ def build_all_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_fact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the fact partitioned by reporting date and gateway (overwrite);
-    rows per written partition."""
+    rows per written partition.
+
+    The fact is written straight from its scan tasks: each task writes one
+    file per (date, gateway) it holds.  Shuffling by the partition columns
+    first would send a whole reporting period of one gateway to one task.
+    """
     path = named_table_path(spark, "attempt_fact_partitioned")
     fact = marts.fact_attempts(flagged_attempts(spark, sf_dir, DEFAULT))
-    (
-        fact.repartition("reporting_date", "gateway")
-        .write.mode("overwrite")
-        .partitionBy("reporting_date", "gateway")
-        .parquet(path)
-    )
+    fact.write.mode("overwrite").partitionBy("reporting_date", "gateway").parquet(path)
     return (
         spark.read.parquet(path)
         .groupBy("reporting_date", "gateway")
