@@ -78,22 +78,40 @@ def check_fact_columns(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- invariants
 
 def row_count_conserved(raw: DataFrame, fact: DataFrame) -> DataFrame:
-    """Both counts, only when the fact does not hold one row per raw row."""
-    source = raw.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
-    facts = fact.agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
-    return source.crossJoin(facts).filter(F.col("source_rows") != F.col("fact_rows"))
+    """Both counts, only when the fact does not hold one row per raw row.
+
+    The two sides are stacked and counted in one aggregation, so no join is
+    needed to put the counts side by side.
+    """
+    sides = raw.select(F.lit(1).alias("_s"), F.lit(0).alias("_f")).unionByName(
+        fact.select(F.lit(0).alias("_s"), F.lit(1).alias("_f"))
+    )
+    counts = sides.agg(
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum("_f"), F.lit(0)).cast("bigint").alias("fact_rows"),
+    )
+    return counts.filter(F.col("source_rows") != F.col("fact_rows"))
 
 
 def payments_reconcile(fact: DataFrame, base: DataFrame) -> DataFrame:
-    """Counts, only when attempts differ from payments + checks + excluded."""
-    parts = fact.agg(
-        F.count(F.lit(1)).cast("bigint").alias("attempts"),
-        F.count(F.when(~F.col("is_payment"), True)).cast("bigint").alias("card_checks"),
-        F.count(F.when(F.col("is_payment") & ~F.col("is_analysis_eligible"), True)).cast("bigint").alias("excluded"),
+    """Counts, only when attempts differ from payments + checks + excluded.
+
+    Fact and base rows are stacked with a side marker and counted in one
+    aggregation.
+    """
+    sides = fact.select(F.lit(True).alias("_fact"), "is_payment", "is_analysis_eligible").unionByName(
+        base.select(F.lit(False).alias("_fact"), F.lit(None).cast("boolean").alias("is_payment"),
+                    F.lit(None).cast("boolean").alias("is_analysis_eligible"))
+    )
+    fact_row = F.col("_fact")
+    counts = sides.agg(
+        F.count(F.when(fact_row, True)).cast("bigint").alias("attempts"),
+        F.count(F.when(~fact_row, True)).cast("bigint").alias("payments"),
+        F.count(F.when(fact_row & ~F.col("is_payment"), True)).cast("bigint").alias("card_checks"),
+        F.count(F.when(fact_row & F.col("is_payment") & ~F.col("is_analysis_eligible"), True))
+        .cast("bigint").alias("excluded"),
     )
-    payments = base.agg(F.count(F.lit(1)).cast("bigint").alias("payments"))
-    both = parts.crossJoin(payments)
-    return both.filter(
+    return counts.filter(
         F.col("attempts") != F.col("payments") + F.col("card_checks") + F.col("excluded")
     ).select("attempts", "payments", "card_checks", "excluded")
 
@@ -113,8 +131,13 @@ def keys_in_fact(fact: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
 
 
 def unmapped(conformed: DataFrame, lookup: DataFrame, column: str, lookup_key: str, count_name: str = "unmapped_rows") -> DataFrame:
-    """Non-null values of ``column`` without an exactly equal lookup key, per gateway."""
-    keys = F.broadcast(lookup.select(F.col(lookup_key).alias(column)).distinct())
+    """Non-null values of ``column`` without an exactly equal lookup key, per gateway.
+
+    No broadcast hint: Spark broadcasts the lookup's keys only when their
+    measured size is under the session's broadcast threshold, and otherwise
+    joins by shuffle.
+    """
+    keys = lookup.select(F.col(lookup_key).alias(column)).distinct()
     return (
         conformed.filter(F.col(column).isNotNull())
         .join(keys, column, "left_anti")
