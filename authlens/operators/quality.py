@@ -170,15 +170,43 @@ def apply_group_flags(
     return out.drop("_bin_key", "_first_key", "_repeated")
 
 
+GROUP_FLAG_COLUMNS: tuple[str, ...] = (
+    "dq_psp_reference_collision", "dq_issuer_name_variant", "dq_shared_server_ip",
+    "dq_suspected_duplicate_charge", "dq_duplicate_charge_extra",
+)
+
+# What the group tests read of a row, besides its key.
+GROUP_INPUT_COLUMNS: tuple[str, ...] = (
+    "psp_reference", "issuer_name_std", "fan_ip", "gateway", "fan_email_token", "card_bin", "amount",
+    "is_approved",
+)
+
+
 def group_flags(df: DataFrame, cfg: Config) -> DataFrame:
-    """Add the four group-level flags to enriched rows."""
-    return apply_group_flags(
-        df,
+    """Add the four group-level flags to enriched rows.
+
+    The offending groups are joined onto a narrow projection (key and group
+    columns), not onto the wide rows, so a group join that cannot be
+    broadcast shuffles about ten columns.  Only rows carrying a group flag
+    are kept (few by nature) and joined back by ``transaction_key`` once;
+    every other row gets false.
+    """
+    narrow = df.select("transaction_key", *GROUP_INPUT_COLUMNS)
+    marked = apply_group_flags(
+        narrow,
         colliding_references(df),
         variant_issuer_names(df),
         shared_ips(df, cfg.shared_ip_min_countries),
         repeated_charge_groups(df),
     )
+    hits = marked.filter(reduce(lambda a, b: a | b, [F.col(c) for c in GROUP_FLAG_COLUMNS])).select(
+        "transaction_key", *GROUP_FLAG_COLUMNS
+    )
+    out = df.join(hits, "transaction_key", "left")
+    return out.select(
+        *[c for c in df.columns],
+        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in GROUP_FLAG_COLUMNS],
+    )
 
 
 def issue_count(flags: tuple[str, ...] = SCORED_FLAGS) -> Column:
