@@ -39,7 +39,7 @@ from authlens.operators.quality import (
     eligibility,
     row_flags,
 )
-from authlens.plans.workspace import path_exists
+from authlens.plans.workspace import path_exists, write_concurrently
 from authlens.sources.maps import LookupMaps, require_unique_keys
 
 
@@ -126,12 +126,15 @@ class IncrementalFact:
         rows.write.mode("overwrite").parquet(rows_path)
         written = self.spark.read.parquet(rows_path)
 
+        writes = []
         for name, (partial, keys, combine) in STATES.items():
             batch_part = partial(written)
             if prev is not None:
                 old = self.spark.read.parquet(f"{self.store}/state/{name}/seq={prev}")
                 batch_part = old.unionByName(batch_part).groupBy(*keys).agg(*combine())
-            batch_part.write.mode("overwrite").parquet(f"{self.store}/state/{name}/seq={seq}")
+            path = f"{self.store}/state/{name}/seq={seq}"
+            writes.append(lambda df=batch_part, path=path: df.write.mode("overwrite").parquet(path))
+        write_concurrently(writes)
 
         commit = self.spark.createDataFrame([(seq, batch_id)], "seq long, batch_id string")
         commit.coalesce(1).write.mode("overwrite").parquet(f"{self.store}/commits/seq={seq}")

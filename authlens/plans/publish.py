@@ -4,8 +4,6 @@ output and analysis exports."""
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +12,10 @@ from authlens.config import DEFAULT, Config
 from authlens.operators import analyses, checks, docs, marts
 from authlens.operators.checks import DataTest
 from authlens.plans.build import analysis_base, build_flagged, flagged_attempts, load_feed, load_maps
-from authlens.plans.workspace import named_table_path
+from authlens.plans.workspace import named_table_path, write_concurrently
 
 log = logging.getLogger(__name__)
 
-# Independent output tables are written by concurrent Spark jobs: each is a
-# scan and a small aggregate of the same input, so running them side by side
-# keeps executors busy instead of idling between short jobs.
-WRITE_THREADS = 4
-
-
-def _write_all(writes: dict[str, Callable[[], None]]) -> None:
-    """Run every named write, several at a time; the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        futures = [pool.submit(w) for w in writes.values()]
-        for f in futures:
-            f.result()
-
 
 def data_tests(raw: DataFrame, flagged: DataFrame, maps, extra: dict[str, DataFrame] | None = None) -> list[DataTest]:
     """Every declared test of the build, with its severity."""
@@ -90,10 +75,10 @@ def write_published(flagged: DataFrame, out_dir: str) -> dict[str, str]:
     definitions attached (replacing earlier output); table name -> path."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in PUBLISHED}
     frames = {name: docs.describe(make(flagged)) for name, make in PUBLISHED.items()}
-    _write_all({
-        name: (lambda df=frames[name], path=paths[name]: df.write.mode("overwrite").parquet(path))
+    write_concurrently(
+        (lambda df=frames[name], path=paths[name]: df.write.mode("overwrite").parquet(path))
         for name in PUBLISHED
-    })
+    )
     return paths
 
 
@@ -203,10 +188,10 @@ def export_analyses(base: DataFrame, out_dir: str) -> dict[str, str]:
     """
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in EXPORTS}
     frames = {name: make(base).coalesce(1) for name, make in EXPORTS.items()}
-    _write_all({
-        name: (lambda df=frames[name], path=paths[name]: df.write.mode("overwrite").option("header", True).csv(path))
+    write_concurrently(
+        (lambda df=frames[name], path=paths[name]: df.write.mode("overwrite").option("header", True).csv(path))
         for name in EXPORTS
-    })
+    )
     return paths
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+# Independent writes of one step run as concurrent Spark jobs, so executors
+# stay busy instead of idling between short jobs.
+WRITE_THREADS = 4
+
+
+def write_concurrently(writes: Iterable[Callable[[], None]]) -> None:
+    """Run every write, several at a time; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(w) for w in writes]
+        for f in futures:
+            f.result()
