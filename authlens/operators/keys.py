@@ -4,11 +4,19 @@
 by '|'); ``record_occurrence`` numbers rows sharing a hash 1..n; and
 ``transaction_key`` is the MD5 of ``record_hash|occurrence``.
 
-Numbering is skew-safe: rows of one hash are spread over ``salt_buckets``
-sub-groups, each numbered by its own window, and the sub-groups' sizes are
-turned into offsets by a window over the small per-(hash, bucket) count
-table.  A single hash holding a third of all rows is therefore split across
-many tasks instead of being sorted in one.
+Only rows whose hash repeats are numbered by a window.  Rows are first
+counted per hash (a shuffle of the hashes alone, partially aggregated), and
+the copies are numbered on a narrow projection (row id and hash).  The
+numbered copies are joined back to the rows by row id; adaptive execution
+broadcasts them when their measured size is small, so in the common case
+(copies are rare) the wide rows of the feed are read once and never
+shuffled.  Every other row gets occurrence 1.
+
+Numbering of the copies is skew-safe: rows of one hash are spread over
+``salt_buckets`` sub-groups, each numbered by its own window, and the
+sub-groups' sizes are turned into offsets by a window over the small
+per-(hash, bucket) count table.  A single hash holding a third of all rows
+is therefore split across many tasks instead of being sorted in one.
 """
 
 from __future__ import annotations
@@ -33,28 +41,8 @@ def record_hash(columns: Sequence[str] = HASHED_COLUMNS):
     return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in columns]))
 
 
-def key_rows(
-    df: DataFrame,
-    columns: Sequence[str] = HASHED_COLUMNS,
-    salt_buckets: int = 64,
-    stable_input: bool = True,
-) -> DataFrame:
-    """Add ``record_hash``, ``record_occurrence`` and ``transaction_key``.
-
-    Spark evaluates the input twice (once for the numbering, once for the
-    bucket sizes), so the row id that orders copies must come out the same
-    both times.  A file scan or a written table gives the same rows in the
-    same partitions on every evaluation, and so does any recomputed task of
-    it.  For any other input (in-memory rows shuffled round-robin, a random
-    sample) pass ``stable_input=False``: the rows and their ids are then
-    written once to the session's checkpoint folder and both branches read
-    that copy.  Which copy of a hash gets which number is otherwise
-    arbitrary by design.
-    """
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
-    if not stable_input:
-        rows = rows.checkpoint(eager=True)
-    rows = rows.withColumn("record_hash", record_hash(columns))
+def _number_copies(rows: DataFrame, salt_buckets: int) -> DataFrame:
+    """``record_occurrence`` 1..n per hash, ordered by ``_rid``, hot hashes split."""
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64("_rid"), F.lit(salt_buckets)))
     local = rows.withColumn(
         "_local_no", F.row_number().over(Window.partitionBy("record_hash", "_salt").orderBy("_rid"))
@@ -69,9 +57,45 @@ def key_rows(
             F.lit(0),
         ),
     ).drop("_n")
-    keyed = local.join(offsets, ["record_hash", "_salt"], "inner")
-    keyed = keyed.withColumn("record_occurrence", (F.col("_offset") + F.col("_local_no")).cast("bigint"))
+    numbered = local.join(offsets, ["record_hash", "_salt"], "inner")
+    numbered = numbered.withColumn("record_occurrence", (F.col("_offset") + F.col("_local_no")).cast("bigint"))
+    return numbered.drop("_salt", "_local_no", "_offset")
+
+
+def key_rows(
+    df: DataFrame,
+    columns: Sequence[str] = HASHED_COLUMNS,
+    salt_buckets: int = 64,
+    stable_input: bool = True,
+) -> DataFrame:
+    """Add ``record_hash``, ``record_occurrence`` and ``transaction_key``.
+
+    Spark evaluates the input more than once (for the counts per hash, for
+    the copies and for the rows), so the row id that joins the numbered
+    copies back must come out the same every time.  A file scan or a written
+    table gives the same rows in the same partitions on every evaluation,
+    and so does any recomputed task of it.  For any other input (in-memory
+    rows shuffled round-robin, a random sample) pass ``stable_input=False``:
+    the rows and their ids are then written once to the session's checkpoint
+    folder and every branch reads that copy.  Which copy of a hash gets which
+    number is otherwise arbitrary by design.
+    """
+    rows = df.withColumn("_rid", F.monotonically_increasing_id())
+    if not stable_input:
+        rows = rows.checkpoint(eager=True)
+    rows = rows.withColumn("record_hash", record_hash(columns))
+    repeated = (
+        rows.groupBy("record_hash")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+        .select("record_hash")
+    )
+    copies = rows.select("_rid", "record_hash").join(repeated, "record_hash", "left_semi")
+    numbered = _number_copies(copies, salt_buckets).select("_rid", F.col("record_occurrence").alias("_occurrence"))
+    keyed = rows.join(numbered, "_rid", "left").withColumn(
+        "record_occurrence", F.coalesce(F.col("_occurrence"), F.lit(1)).cast("bigint")
+    )
     keyed = keyed.withColumn(
         "transaction_key", F.md5(F.concat_ws("|", "record_hash", F.col("record_occurrence").cast("string")))
     )
-    return keyed.drop("_rid", "_salt", "_local_no", "_offset")
+    return keyed.select(*df.columns, "record_hash", "record_occurrence", "transaction_key")
