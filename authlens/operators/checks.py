@@ -169,20 +169,26 @@ def missing_timestamps(conformed: DataFrame) -> DataFrame:
 
 
 def psp_collisions(conformed: DataFrame) -> DataFrame:
-    """References carrying more than one fan (a missing fan counts as one)."""
+    """References carrying more than one fan (a missing fan counts as one).
+
+    The colliding references are found first by a partially aggregated
+    ``min <> max`` test; the distinct counts (which make Spark expand each
+    row once per distinct aggregate) then run only over the rows of those
+    references.  The gateway list is bounded by the number of gateways.
+    """
     fan = F.coalesce(F.col("fan_email_token"), F.lit("~"))
-    return (
+    colliding = (
         conformed.groupBy("psp_reference")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("colliding_rows"),
-            F.count_distinct("fan_email_token").cast("bigint").alias("distinct_fans"),
-            F.count_distinct("amount").cast("bigint").alias("distinct_amounts"),
-            F.array_join(F.sort_array(F.collect_set("gateway")), ", ").alias("gateways"),
-            F.min(fan).alias("_lo"),
-            F.max(fan).alias("_hi"),
-        )
+        .agg(F.min(fan).alias("_lo"), F.max(fan).alias("_hi"))
         .filter(F.col("_lo") != F.col("_hi"))
-        .drop("_lo", "_hi")
+        .select(F.col("psp_reference").alias("_ref"))
+    )
+    rows = conformed.join(colliding, conformed["psp_reference"].eqNullSafe(colliding["_ref"]), "left_semi")
+    return rows.groupBy("psp_reference").agg(
+        F.count(F.lit(1)).cast("bigint").alias("colliding_rows"),
+        F.count_distinct("fan_email_token").cast("bigint").alias("distinct_fans"),
+        F.count_distinct("amount").cast("bigint").alias("distinct_amounts"),
+        F.array_join(F.sort_array(F.collect_set("gateway")), ", ").alias("gateways"),
     )
 
 
