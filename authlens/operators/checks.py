@@ -3,7 +3,10 @@
 A test passes when it returns no rows.  ``error`` tests stop a build;
 ``warn`` monitors are reported and the build goes on.  ``test_report``
 turns a list of tests into one lazy DataFrame of (test, severity,
-failing_rows), one small aggregate per test, with no rows collected.
+failing_rows), with no rows collected.  Row-level tests over one table
+(``row_tests``) and key-uniqueness tests over subsets of one table
+(``unique_over``) are counted together, one pass per table, instead of one
+scan or one shuffle per test.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.sources.maps import LookupMaps
@@ -31,6 +34,42 @@ class DataTest:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class CountedTests:
+    """Tests already counted together: a DataFrame of (test, severity, failing_rows)."""
+    counts: DataFrame
+
+
+def _stack(counts: DataFrame, names: Sequence[str], severities: Sequence[str]) -> DataFrame:
+    """Turn the one-row frame of columns c0..cN into one row per test."""
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("test"), F.lit(sev).alias("severity"),
+                 F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("failing_rows"))
+        for i, (name, sev) in enumerate(zip(names, severities))
+    ])).alias("x")).select("x.test", "x.severity", "x.failing_rows")
+
+
+def row_tests(table: DataFrame, tests: Sequence[tuple[str, str, Column]]) -> CountedTests:
+    """Tests (name, severity, failing-row condition) over one table, in one scan."""
+    counts = table.agg(*[F.count(F.when(cond, True)).alias(f"c{i}") for i, (_, _, cond) in enumerate(tests)])
+    return CountedTests(_stack(counts, [t[0] for t in tests], [t[1] for t in tests]))
+
+
+def unique_over(table: DataFrame, key: str, tests: Sequence[tuple[str, str, Column]]) -> CountedTests:
+    """Uniqueness of ``key`` within row subsets (name, severity, subset condition) of one table.
+
+    One grouping on the key serves every subset: each group counts its rows
+    per subset, and a test fails once for every non-null key repeated in its
+    subset.  Rows are partially aggregated before the shuffle, so a hot key
+    moves as one partial count per task.
+    """
+    per_key = table.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        *[F.count(F.when(cond, True)).alias(f"n{i}") for i, (_, _, cond) in enumerate(tests)]
+    )
+    counts = per_key.agg(*[F.count(F.when(F.col(f"n{i}") > 1, True)).alias(f"c{i}") for i in range(len(tests))])
+    return CountedTests(_stack(counts, [t[0] for t in tests], [t[1] for t in tests]))
+
+
 class BuildFailed(RuntimeError):
     """An error-level data test returned rows."""
 
@@ -216,9 +255,10 @@ def duplicate_charges(conformed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reporting
 
-def test_report(tests: Sequence[DataTest]) -> DataFrame:
+def test_report(tests: Sequence[DataTest | CountedTests]) -> DataFrame:
     """One row per test: name, severity, failing rows and pass/fail (lazy)."""
     parts = [
+        t.counts if isinstance(t, CountedTests) else
         t.rows.agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows")).select(
             F.lit(t.name).alias("test"), F.lit(t.severity).alias("severity"), "failing_rows"
         )
@@ -230,7 +270,7 @@ def test_report(tests: Sequence[DataTest]) -> DataFrame:
     return out.select("test", "severity", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
 
 
-def enforce(tests: Sequence[DataTest]) -> list[tuple[str, str, int]]:
+def enforce(tests: Sequence[DataTest | CountedTests]) -> list[tuple[str, str, int]]:
     """Run the tests; raise ``BuildFailed`` if an error-level test returned rows.
 
     Returns (name, severity, failing rows) for every test; only these

@@ -10,31 +10,41 @@ from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT, Config
 from authlens.operators import analyses, checks, docs, marts
-from authlens.operators.checks import DataTest
+from authlens.operators.checks import CountedTests, DataTest
 from authlens.plans.build import analysis_base, build_flagged, flagged_attempts, load_feed, load_maps
 from authlens.plans.workspace import named_table_path, write_concurrently
 
 log = logging.getLogger(__name__)
 
 
-def data_tests(raw: DataFrame, flagged: DataFrame, maps, extra: dict[str, DataFrame] | None = None) -> list[DataTest]:
-    """Every declared test of the build, with its severity."""
+def data_tests(raw: DataFrame, flagged: DataFrame, maps,
+               extra: dict[str, DataFrame] | None = None) -> list[DataTest | CountedTests]:
+    """Every declared test of the build, with its severity.
+
+    Column tests of one table share one scan; the key-uniqueness tests of
+    fact, quality table and analysis base share one grouping of the flagged
+    rows (fact and quality table hold every flagged row, the base a subset).
+    """
     fact = marts.fact_attempts(flagged)
     base = analysis_base(flagged)
     quality = marts.quality_table(flagged)
-    tests = [
-        DataTest("source vendor not_null", "error", checks.not_null(raw, "vendor")),
-        DataTest("source psp_reference not_null", "error", checks.not_null(raw, "psp_reference")),
-        DataTest("source vendor accepted_values", "warn",
-                 checks.accepted_values(raw, "vendor", checks.ACCEPTED_VALUES["gateway"])),
-        DataTest("fact transaction_key not_null", "error", checks.not_null(fact, "transaction_key")),
-        DataTest("fact transaction_key unique", "error", checks.unique(fact, "transaction_key")),
-    ]
-    for column, values in checks.ACCEPTED_VALUES.items():
-        tests.append(DataTest(f"fact {column} accepted_values", "error", checks.accepted_values(fact, column, values)))
+    source_tests = checks.row_tests(raw, [
+        ("source vendor not_null", "error", F.col("vendor").isNull()),
+        ("source psp_reference not_null", "error", F.col("psp_reference").isNull()),
+        ("source vendor accepted_values", "warn",
+         F.col("vendor").isNotNull() & ~F.col("vendor").isin(*checks.ACCEPTED_VALUES["gateway"])),
+    ])
+    fact_tests = checks.row_tests(fact, [("fact transaction_key not_null", "error", F.col("transaction_key").isNull())] + [
+        (f"fact {column} accepted_values", "error", F.col(column).isNotNull() & ~F.col(column).isin(*values))
+        for column, values in checks.ACCEPTED_VALUES.items()
+    ])
+    key_tests = checks.unique_over(flagged, "transaction_key", [
+        ("fact transaction_key unique", "error", F.lit(True)),
+        ("quality transaction_key unique", "error", F.lit(True)),
+        ("base transaction_key unique", "error", F.col("is_payment") & F.col("is_analysis_eligible")),
+    ])
+    tests: list[DataTest | CountedTests] = [source_tests, fact_tests, key_tests]
     tests += [
-        DataTest("quality transaction_key unique", "error", checks.unique(quality, "transaction_key")),
-        DataTest("base transaction_key unique", "error", checks.unique(base, "transaction_key")),
         DataTest("decline lookup key unique", "error", checks.unique(maps.decline, "raw_acquirer_response")),
         DataTest("avs lookup key unique", "error", checks.unique(maps.avs, "avs_response_raw")),
         DataTest("issuer lookup key unique", "error", checks.unique(maps.issuer, "issuer_name_std")),
