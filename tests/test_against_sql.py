@@ -2,8 +2,6 @@
 odd tables (nulls, repeated rows and keys) with unique lookups."""
 
 import math
-import os
-import tempfile
 
 import duckdb
 import pytest
@@ -90,16 +88,6 @@ def test_job_matches_sql(spark, sf001, name):
     _compare(spark, sf001, name)
 
 
-@pytest.fixture(scope="module")
-def odd_feed_dir(odd_dir, sf001):
-    """The odd export with the (unique) sf0.01 lookups beside it."""
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    os.symlink(f"{odd_dir}/gateway_attempts.parquet", f"{folder}/gateway_attempts.parquet")
-    for t in TABLES[1:]:
-        os.symlink(f"{sf001}/{t}.parquet", f"{folder}/{t}.parquet")
-    return folder
-
-
 @pytest.mark.parametrize("name", reference_sql.available())
 def test_job_matches_sql_on_odd_rows(spark, odd_feed_dir, name):
     _compare(spark, odd_feed_dir, name, key_open=ALL)

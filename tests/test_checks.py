@@ -57,3 +57,11 @@ def test_report_keeps_every_declared_test(spark, sf0001):
                  "fact transaction_key not_null"):
         assert by_name[name]["failing_rows"] == 0 and by_name[name]["passed"]
     assert all(r["passed"] for r in rows if r["severity"] == "error")
+
+
+def test_report_on_odd_rows_keeps_keys_unique(spark, odd_feed_dir):
+    by_name = {r["test"]: r for r in run_data_tests(spark, odd_feed_dir).collect()}
+    # Repeated rows still get one key each; nulls in the export do not break the counts.
+    for name in ("fact transaction_key unique", "quality transaction_key unique", "base transaction_key unique",
+                 "fact transaction_key not_null", "row count conserved", "payments reconcile"):
+        assert by_name[name]["failing_rows"] == 0, name
