@@ -21,6 +21,9 @@ class Config:
     when numbering repeated rows, so one hot group of copies cannot land in
     one task.  ``broadcast_max_rows`` is the checked upper bound for
     broadcasting a lookup table; above it the lookup joins by shuffle.
+    ``broadcast_max_copies`` is the checked upper bound on repeated rows
+    whose (row id, occurrence) pairs are broadcast back onto the feed; above
+    it they join by shuffle.
     """
 
     reporting_currency: str = "USD"
@@ -34,6 +37,7 @@ class Config:
     like_for_like_accounts: tuple[str, str] = ("fp_core_us", "fp_latam")
     salt_buckets: int = 64
     broadcast_max_rows: int = 200_000
+    broadcast_max_copies: int = 2_000_000
 
     def __hash__(self) -> int:
         return hash(repr(self))

@@ -7,10 +7,12 @@ by '|'); ``record_occurrence`` numbers rows sharing a hash 1..n; and
 Only rows whose hash repeats are numbered by a window.  Rows are first
 counted per hash (a shuffle of the hashes alone, partially aggregated), and
 the copies are numbered on a narrow projection (row id and hash).  The
-numbered copies are joined back to the rows by row id; adaptive execution
-broadcasts them when their measured size is small, so in the common case
-(copies are rare) the wide rows of the feed are read once and never
-shuffled.  Every other row gets occurrence 1.
+numbered copies are joined back to the rows by row id.  Their number is
+counted first (one small aggregate, one figure to the driver): at or below
+``broadcast_max_copies`` the (row id, occurrence) pairs are broadcast, so the
+wide rows of the feed are read once and never shuffled; above it the join is
+a shuffle join on row id; with no copies at all there is no join.  Every
+other row gets occurrence 1.
 
 Numbering of the copies is skew-safe: rows of one hash are spread over
 ``salt_buckets`` sub-groups, each numbered by its own window, and the
@@ -67,6 +69,7 @@ def key_rows(
     columns: Sequence[str] = HASHED_COLUMNS,
     salt_buckets: int = 64,
     stable_input: bool = True,
+    broadcast_max_copies: int = 2_000_000,
 ) -> DataFrame:
     """Add ``record_hash``, ``record_occurrence`` and ``transaction_key``.
 
@@ -88,13 +91,20 @@ def key_rows(
         rows.groupBy("record_hash")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .filter(F.col("_copies") > 1)
-        .select("record_hash")
-    )
-    copies = rows.select("_rid", "record_hash").join(repeated, "record_hash", "left_semi")
-    numbered = _number_copies(copies, salt_buckets).select("_rid", F.col("record_occurrence").alias("_occurrence"))
-    keyed = rows.join(numbered, "_rid", "left").withColumn(
-        "record_occurrence", F.coalesce(F.col("_occurrence"), F.lit(1)).cast("bigint")
     )
+    n_copies = repeated.agg(F.sum("_copies")).first()[0] or 0
+    if n_copies == 0:
+        keyed = rows.withColumn("record_occurrence", F.lit(1).cast("bigint"))
+    else:
+        copies = rows.select("_rid", "record_hash").join(repeated.select("record_hash"), "record_hash", "left_semi")
+        numbered = _number_copies(copies, salt_buckets).select(
+            "_rid", F.col("record_occurrence").alias("_occurrence")
+        )
+        if n_copies <= broadcast_max_copies:
+            numbered = F.broadcast(numbered)
+        keyed = rows.join(numbered, "_rid", "left").withColumn(
+            "record_occurrence", F.coalesce(F.col("_occurrence"), F.lit(1)).cast("bigint")
+        )
     keyed = keyed.withColumn(
         "transaction_key", F.md5(F.concat_ws("|", "record_hash", F.col("record_occurrence").cast("string")))
     )

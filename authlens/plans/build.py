@@ -43,7 +43,7 @@ def load_maps(spark: SparkSession, sf_dir: str, fmt: str = "parquet") -> LookupM
 
 def enriched_rows(raw: DataFrame, maps: LookupMaps, cfg: Config, map_rows: dict[str, int] | None = None) -> DataFrame:
     """Row-level stages: keys, contract, enrichment (lazy)."""
-    return enrich(conform(key_rows(raw, salt_buckets=cfg.salt_buckets)), maps, cfg, map_rows)
+    return enrich(conform(key_rows(raw, salt_buckets=cfg.salt_buckets, broadcast_max_copies=cfg.broadcast_max_copies)), maps, cfg, map_rows)
 
 
 def build_flagged(spark: SparkSession, raw: DataFrame, maps: LookupMaps, cfg: Config = DEFAULT) -> str:

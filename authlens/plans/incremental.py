@@ -142,7 +142,7 @@ class IncrementalFact:
 
     def _keyed_rows(self, raw: DataFrame, prev: int | None) -> DataFrame:
         """Key the batch after the copies already stored, conform, enrich, row flags."""
-        keyed = key_rows(raw, salt_buckets=self.cfg.salt_buckets)
+        keyed = key_rows(raw, salt_buckets=self.cfg.salt_buckets, broadcast_max_copies=self.cfg.broadcast_max_copies)
         if prev is not None:
             stored = self._stored_rows().select("record_hash")
             hashes = keyed.select("record_hash").distinct()

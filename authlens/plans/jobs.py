@@ -44,7 +44,8 @@ def ingest_raw_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def key_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Content hash, occurrence number and transaction key of every raw row."""
-    keyed = key_rows(load_feed(spark, sf_dir), salt_buckets=DEFAULT.salt_buckets)
+    keyed = key_rows(load_feed(spark, sf_dir), salt_buckets=DEFAULT.salt_buckets,
+                     broadcast_max_copies=DEFAULT.broadcast_max_copies)
     return keyed.select("transaction_key", "record_hash", "record_occurrence", "psp_reference")
 
 

@@ -43,3 +43,19 @@ def test_hot_group_from_a_written_table_needs_no_checkpoint(spark, scratch):
     occ = sorted(r[0] for r in keyed.filter(F.col("vendor") == "vendor1").select("record_occurrence").collect())
     assert occ == list(range(1, 2001))
     assert keyed.select("transaction_key").distinct().count() == 2007
+
+
+def test_shuffle_join_above_the_copy_bound_gives_the_same_keys(spark, sf0001):
+    raw = load_feed(spark, sf0001)
+    broadcast = key_rows(raw).select("transaction_key", "record_hash", "record_occurrence")
+    shuffled = key_rows(raw, broadcast_max_copies=0).select("transaction_key", "record_hash", "record_occurrence")
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_rows_without_copies_all_get_occurrence_one(spark):
+    # Made-up rows for the test: all distinct, one with nulls in every column.
+    rows = [("vendor1", f"P{i}", "1.00") for i in range(20)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "vendor string, psp_reference string, amount string")
+    keyed = key_rows(df, columns=("vendor", "psp_reference", "amount"), stable_input=False)
+    assert keyed.filter(F.col("record_occurrence") != 1).count() == 0
+    assert keyed.select("transaction_key").distinct().count() == 21
