@@ -23,7 +23,9 @@ class Config:
     broadcasting a lookup table; above it the lookup joins by shuffle.
     ``broadcast_max_copies`` is the checked upper bound on repeated rows
     whose (row id, occurrence) pairs are broadcast back onto the feed; above
-    it they join by shuffle.
+    it they join by shuffle.  ``broadcast_max_flagged`` bounds, the same
+    way, the rows carrying a group flag that are broadcast back onto the
+    feed.
     """
 
     reporting_currency: str = "USD"
@@ -38,6 +40,7 @@ class Config:
     salt_buckets: int = 64
     broadcast_max_rows: int = 200_000
     broadcast_max_copies: int = 2_000_000
+    broadcast_max_flagged: int = 1_000_000
 
     def __hash__(self) -> int:
         return hash(repr(self))

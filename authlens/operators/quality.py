@@ -189,7 +189,10 @@ def group_flags(df: DataFrame, cfg: Config) -> DataFrame:
     columns), not onto the wide rows, so a group join that cannot be
     broadcast shuffles about ten columns.  Only rows carrying a group flag
     are kept (few by nature) and joined back by ``transaction_key`` once;
-    every other row gets false.
+    every other row gets false.  That key set is written once to the
+    session's checkpoint folder and counted there; it is broadcast only at
+    or below ``cfg.broadcast_max_flagged`` rows, otherwise the join back is
+    a shuffle join, so the wide rows are never shuffled on a size guess.
     """
     narrow = df.select("transaction_key", *GROUP_INPUT_COLUMNS)
     marked = apply_group_flags(
@@ -201,7 +204,9 @@ def group_flags(df: DataFrame, cfg: Config) -> DataFrame:
     )
     hits = marked.filter(reduce(lambda a, b: a | b, [F.col(c) for c in GROUP_FLAG_COLUMNS])).select(
         "transaction_key", *GROUP_FLAG_COLUMNS
-    )
+    ).checkpoint(eager=True)
+    if hits.count() <= cfg.broadcast_max_flagged:
+        hits = F.broadcast(hits)
     out = df.join(hits, "transaction_key", "left")
     return out.select(
         *[c for c in df.columns],
