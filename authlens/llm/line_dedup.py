@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from authlens.llm.tables import stored
+
 # Odd multiplier of the rolling hash; hashes are taken modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 CHUNKS = "array<struct<start:int,end:int,hash:long>>"
@@ -74,14 +76,14 @@ def remove_repeated_chunks(
     key = F.xxhash64(docs[doc_id].cast("string"), docs[text])
     keyed = docs.withColumn("__key", key)
     marked = keyed.select("__key", F.col(f"`{doc_id}`").alias("__id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("__text"))
-    chunks = marked.withColumn("c", F.explode(_chunks(spread, long_line, least_words))).select("__key", "__id", "c.*").distinct().checkpoint()
+    chunks = stored(marked.select("__key", F.explode(_chunks(spread, long_line, least_words)).alias("c")).select("__key", "c.*"), "line_chunks")
 
     often = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    asked = chunks.join(often, "hash", "left_semi").groupBy("__key").agg(F.collect_list(F.struct("start", "end")).alias("c"))
+    asked = chunks.join(often, "hash", "left_semi").groupBy("__key").agg(F.collect_set(F.struct("start", "end")).alias("c"))
     place = F.struct("__id", "__key", "start")
-    spelt = marked.join(asked, "__key").select("__key", "__id", "__text", F.explode("c").alias("c")).select(
+    spelt = stored(marked.join(asked, "__key").select("__key", "__id", "__text", F.explode("c").alias("c")).select(
         "__key", "__id", "c.*", F.rtrim(F.substr("__text", F.col("c.start") + 1, F.col("c.end") - F.col("c.start")), F.lit("\n")).alias("chunk")
-    ).checkpoint()
+    ), "repeated_chunks")
     first = spelt.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     gone = (
         spelt.join(first, "chunk").where(place != F.col("first")).groupBy("__key")
