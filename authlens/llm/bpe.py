@@ -15,6 +15,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -33,11 +34,27 @@ PIECES = regex.compile(
 LETTERS, DIGITS, SIGNS, SPACES = (
     regex.compile(p) for p in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+", r"\s+")
 )
+# The same pieces for Python's own, faster engine, which classes some characters otherwise.
+FAST_PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+
+
+def _differing(below: int = 0x2100) -> re.Pattern:
+    """A character that the two engines may class differently."""
+    kinds = ((r"[^\W\d_]", LETTERS), (r"[0-9]", DIGITS), (r"\s", SPACES))
+    odd = [c for c in map(chr, range(below)) if any(bool(re.match(a, c)) != bool(b.match(c)) for a, b in kinds)]
+    return re.compile(f"[{re.escape(''.join(odd))}{chr(below)}-\U0010ffff]")
+
+
+DIFFERING = _differing()
 # Pieces of more characters than this are not remembered.
 LONG = 200
 NEVER = np.int32(2**31 - 1)
 
 
+def pieces_of(text: str) -> list[str]:
+    return (PIECES if DIFFERING.search(text) else FAST_PIECES).findall(text)
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte in vocabulary files: printable Latin-1
     characters stand for themselves, the rest for the code points from 256 on."""
@@ -282,7 +299,7 @@ class Encoder:
     def _pieces(self, text: str) -> bytes:
         if not text:
             return b""
-        pieces = PIECES.findall(text)
+        pieces = pieces_of(text)
         if max(map(len, pieces)) <= LONG:
             return self.known.encode(pieces)
         out = []
@@ -326,7 +343,7 @@ def token_streams(texts: Iterable[str], known: Words, part: int = 1 << 20) -> It
             yield [known.encode(x)] if isinstance(x, list) else token_stream(x, known, part)
 
     for text in texts:
-        pieces = PIECES.findall(text) if len(text) <= part and not any(t in text for t in known.vocab.added) else None
+        pieces = pieces_of(text) if len(text) <= part and not any(t in text for t in known.vocab.added) else None
         group.append(text if pieces is None or max(map(len, pieces), default=0) > LONG else pieces)
         size += len(text)
         if size > 4 * part:

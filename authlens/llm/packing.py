@@ -17,12 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from authlens.llm.bpe import token_streams, words
-from authlens.plans.workspace import new_table_path
+from authlens.llm.tables import stored
 
 UNIT = 16  # credit has this many fractional bits
 
@@ -129,8 +129,9 @@ def tokenize(docs: DataFrame, vocab_path: str, end_id: int) -> DataFrame:
 
 
 def pack(
-    spark: SparkSession, docs: DataFrame, vocab_path: str, length: int = 2048, end_id: int = 1,
-    shares: dict[str, float] | None = None, turn: int = 64, most_queues: int = 512, with_ids: bool = True,
+    docs: DataFrame, vocab_path: str, length: int = 2048, end_id: int = 1,
+    shares: dict[str, float] | None = None, turn: int = 64, most_queues: int = 512,
+    most_broadcast: int = 500_000, with_ids: bool = True,
 ) -> DataFrame:
     """Pack all documents into sequences of ``length`` tokens.
 
@@ -139,18 +140,17 @@ def pack(
     source; by default each gets its share of all tokens, so that all queues end
     together.  A source without a share gets that of the least.  When a queue runs dry
     the others fill its place.  The ``most_queues - 1`` largest sources have a queue of
-    their own, the rest share one; no token is left out.
+    their own, the rest share one; no token is left out.  Where each task's tokens begin in
+    their queue is broadcast up to ``most_broadcast`` rows (sources times tasks), else joined
+    by shuffle.
 
     Returns one row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
     offset`` and, with ``with_ids``, its ``ids`` (little-endian, 32 bits).
     """
-    place = new_table_path(spark, "token_ids")
     columns = docs.select(
         docs["doc_id"], F.coalesce(docs["source"], F.lit("")).alias("source"), F.coalesce(docs["text"], F.lit("")).alias("text")
     )
-    ids = tokenize(columns, vocab_path, end_id)
-    ids.write.option("compression", "zstd").parquet(place)
-    ids = spark.read.schema(ids.schema).parquet(place)
+    ids = stored(tokenize(columns, vocab_path, end_id), "token_ids")
 
     runs = ids.groupBy("source", "task").agg(F.sum("tokens").alias("tokens"))
     largest = runs.groupBy("source").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), "source").limit(most_queues - 1).collect()
@@ -169,6 +169,9 @@ def pack(
     queue = F.when(number > 0, number - 1).otherwise(len(names)).cast("int")
     order = Window.partitionBy("queue").orderBy("source", "task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("queue", queue).withColumn("base", F.coalesce(F.sum("tokens").over(order), F.lit(0))).drop("tokens")
+    runs = stored(runs, "token_runs")
+    if runs.count() <= most_broadcast:
+        runs = F.broadcast(runs)
     placed = ids.join(runs, ["source", "task"]).select("doc_id", "queue", (F.col("base") + F.col("first")).alias("first"), "tokens", "ids")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

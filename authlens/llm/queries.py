@@ -55,7 +55,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, sources mixed evenly."""
-    return packing.pack(spark, _table(spark, folder, "documents"), vocabulary_file(), with_ids=False)
+    return packing.pack(_table(spark, folder, "documents"), vocabulary_file(), with_ids=False)
 
 
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens with an even mixture of sources."""
-    return packing.pack(spark, docs, vocabulary_file())
+    return packing.pack(docs, vocabulary_file())
 
 
 STAGES = [
