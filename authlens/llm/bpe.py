@@ -174,7 +174,7 @@ class Words:
     """Ids of short pieces, remembered up to ``most`` entries; the half learnt first,
     which holds the frequent ones, outlasts the rest."""
 
-    def __init__(self, vocab: Vocabulary, most: int = 500_000):
+    def __init__(self, vocab: Vocabulary, most: int = 300_000):
         self.vocab, self.most, self.known = vocab, most, {}
 
     def encode(self, pieces: list[str]) -> bytes:
@@ -324,14 +324,14 @@ class Decoder:
         return self.text.decode(raw, last)
 
 
-def token_stream(text: str, known: Words, part: int = 1 << 20) -> Iterator[bytes]:
+def token_stream(text: str, known: Words, part: int = 1 << 19) -> Iterator[bytes]:
     """Ids of a whole text, in parts as they become final."""
     encoder = Encoder(known)
     for at in range(0, len(text), part):
         yield encoder.feed(text[at : at + part], at + part >= len(text))
 
 
-def token_streams(texts: Iterable[str], known: Words, part: int = 1 << 20) -> Iterator[Iterable[bytes]]:
+def token_streams(texts: Iterable[str], known: Words, part: int = 1 << 19) -> Iterator[Iterable[bytes]]:
     """``token_stream`` of each text.  Texts that end within one part are final at once;
     the new words of several such texts are merged together."""
     group: list[list[str] | str] = []

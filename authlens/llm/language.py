@@ -214,7 +214,8 @@ def identify(docs: DataFrame, identifier: Identifier | None, text: str = "text")
             yield pd.DataFrame({"lang_pred": names, "score": scores, "fits_none": odd})
 
     kind = "lang_pred string, score double, fits_none boolean"
-    return F.pandas_udf(of, kind)(F.coalesce(docs[text], F.lit("")))
+    # So marked, Spark doesn't run it once for a filter and again for the columns.
+    return F.pandas_udf(of, kind).asNondeterministic()(F.coalesce(docs[text], F.lit("")))
 
 
 def _groups(texts: list[str], most: int = 1 << 19) -> Iterator[list[str]]:
