@@ -3,7 +3,7 @@
 Every run of characters that could be a secret is scored, with the text around it, by
 a small convolutional network in numpy.  It learns from findings of the patterns in a
 bounded sample of documents; its scores are calibrated on findings it hasn't seen, and
-its threshold is the highest that still recalls a wanted share of those.
+its threshold must recall a wanted share of those.
 """
 
 from __future__ import annotations
@@ -65,6 +65,11 @@ def window(text: str, start: int, end: int) -> np.ndarray:
     return codes
 
 
+def elsewhere(codes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The same candidates, each in the surroundings of another."""
+    return np.where(codes < 128, codes[rng.permutation(len(codes))] & 127, codes)
+
+
 @dataclass
 class Network:
     """Embedding, one convolution, the maximum over places, and a logistic output."""
@@ -97,7 +102,7 @@ class Network:
         return np.concatenate(parts) if parts else np.zeros(0)
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(codes) + self.shift, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(codes) + self.shift, -30, 30)))
 
     def _gradient(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
@@ -120,24 +125,30 @@ class Network:
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
             pick = np.concatenate([rng.choice(s, batch // 2) for s in sides])
-            shown = codes[pick].copy()
-            # Half of the time the text before is hidden, so that a secret's own looks count.
-            shown[rng.random(batch) < 0.5, :BEFORE] = ord(" ")
+            # Half of the time the text around is another's, so that a secret's own looks count.
+            shown = np.where(rng.random(batch)[:, None] < 0.5, codes[pick], elsewhere(codes[pick], rng))
             for k, g in self._gradient(shown, labels[pick]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.001 * (g * g - square[k])
                 self.weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit the scores' scale and shift, then take the highest threshold that recalls
-        the wanted share of the secrets among these."""
+        """Fit the scores' scale and shift, then set the threshold.
+
+        The highest that recalls the wanted share of the secrets among these lets the
+        fewest other candidates through; so do all down to the next of those, and the
+        middle between the two (in log odds) leaves room on both sides.
+        """
         x, y = self.logits(codes), (labels * len(labels) + 1) / (len(labels) + 2)
         for _ in range(300):
-            error = 1 / (1 + np.exp(-np.clip(self.scale * x + self.shift, -50, 50))) - y
+            error = 1 / (1 + np.exp(-np.clip(self.scale * x + self.shift, -30, 30))) - y
             self.scale = max(0.05, self.scale - 0.05 * float((error * x).mean()))
             self.shift -= 0.05 * float(error.mean())
-        found = np.sort(self.probability(codes[labels == 1]))
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+        found, others = (np.sort(self.probability(codes[labels == side])) for side in (1, 0))
+        highest = found[int((1 - recall) * len(found))]
+        below = others[others < highest]
+        odds = [np.log(p / (1 - p)) for p in (highest, below[-1] if len(below) else 0.5)]
+        self.threshold = max(0.5, float(1 / (1 + np.exp(-np.mean(odds)))))
 
 
 def labelled_findings(docs: DataFrame, text: str, sample_docs: int, most: int) -> pd.DataFrame:
@@ -173,7 +184,8 @@ def train(docs: DataFrame, text: str = "text", recall: float = 0.95, sample_docs
         held[np.flatnonzero(labels == side)[::4]] = True
     network = Network.new()
     network.fit(codes[~held], labels[~held])
-    network.calibrate(codes[held], labels[held], recall)
+    # In other surroundings, as a secret that the patterns miss lacks the usual ones.
+    network.calibrate(elsewhere(codes[held], np.random.default_rng(7)), labels[held], recall)
     return network
 
 
