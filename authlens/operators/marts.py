@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.rates import money, pct
+from authlens.operators.docs import COLUMN_DEFINITIONS
 from authlens.operators.quality import FLAG_COLUMNS
 
 # The attempt fact, in published order (61 columns).
@@ -177,86 +178,67 @@ def issue_rows_by_class(flagged: DataFrame) -> DataFrame:
     )
 
 
-# Defect classes of the register: flag, title, severity, owning team, effect.
-ISSUE_CLASSES: tuple[tuple[str, str, str, str, str], ...] = (
-    ("dq_missing_timestamp", "Clock fragment without a date", "critical", "Data Engineering",
-     "No trend, cohort or retry-window analysis is possible without a date."),
-    ("dq_psp_reference_collision", "Gateway reference shared by several fans", "critical", "Data Engineering",
-     "The reference cannot serve as a join or reconciliation key."),
-    ("dq_missing_fan_reference", "No fan identifier from the gateway", "critical", "Data Engineering",
-     "Fans cannot be followed across gateways; only the email token links them."),
-    ("dq_auth_code_contamination", "Decline text in the authorisation-code column", "high", "Data Engineering",
-     "The column means different things per gateway."),
-    ("dq_approved_without_auth_code", "Approval without an authorisation code", "high", "Data Engineering",
-     "Approvals cannot be evidenced or matched to settlement."),
-    ("dq_sentinel_auth_code", "Placeholder authorisation code", "high", "Data Engineering",
-     "Placeholder codes fake approval evidence and status conflicts."),
-    ("dq_status_reason_conflict", "Outcome contradicts reason or code", "high", "Payments Ops",
-     "Rows are excluded from commercial analysis."),
-    ("dq_suspected_duplicate_charge", "Same charge approved more than once", "high", "Payments Ops",
-     "Possible double charges; extra approvals are excluded from rates."),
-    ("dq_missing_card_scheme", "Card scheme cannot be attributed", "high", "Data Engineering",
-     "Scheme-level routing analysis is impossible for these rows."),
-    ("dq_missing_initiator", "Initiator tag missing", "high", "Data Engineering",
-     "Fan- versus merchant-initiated split relies on inference."),
-    ("dq_unlabelled_card_verification", "Zero-amount checks mixed with payments", "high", "Data Engineering",
-     "Left in, easy approvals inflate the authorisation rate."),
-    ("dq_placeholder_fan_reference", "Placeholder fan reference", "high", "Data Engineering",
-     "The field looks filled but identifies nobody."),
-    ("dq_scheme_ref_precision_lost", "Network id in scientific notation", "high", "Data Engineering",
-     "Lost digits break the link from a rebill to its first authorisation."),
-    ("dq_missing_avs", "Address check result missing", "medium", "Payments Ops",
-     "Address-check impact cannot be measured on these rows."),
-    ("dq_missing_issuer_country", "Issuer country missing", "medium", "Data Engineering",
-     "Domestic versus cross-border cannot be decided."),
-    ("dq_decline_without_reason", "Decline without a reason", "medium", "Data Engineering",
-     "The decline cannot be categorised or recovered."),
-    ("dq_non_reporting_currency", "Amount not in the reporting currency", "medium", "Finance",
-     "Converted at a proxy rate or left unconverted."),
-    ("dq_issuer_name_variant", "Issuer name spelled several ways", "medium", "Data Engineering",
-     "Issuer-level analysis splits one bank into several."),
-    ("dq_shared_server_ip", "IP address shared by a server", "medium", "Data Engineering",
-     "The IP cannot be used for fraud checks or geolocation."),
-    ("dq_invalid_card_bin", "Card BIN missing or invalid", "medium", "Data Engineering",
-     "Card-level grouping and issuer lookups fail."),
-    ("dq_exact_duplicate_row", "Row re-sent in the export", "high", "Data Engineering",
-     "Copies would be counted twice; they are excluded from rates."),
-    ("dq_duplicate_charge_extra", "Extra approval of a repeated charge", "high", "Payments Ops",
-     "Each repeated charge is counted once; the extra approvals are excluded."),
-)
+# What each defect spoils, and who can mend it at its source.
+SPOILS: dict[str, tuple[str, str]] = {
+    "dq_exact_duplicate_row": ("gateway feed", "attempt counts"),
+    "dq_duplicate_charge_extra": ("billing", "approved value and creator earnings"),
+    "dq_status_reason_conflict": ("gateway feed", "authorisation rates"),
+    "dq_suspected_duplicate_charge": ("billing", "approved value, refunds"),
+    "dq_missing_timestamp": ("gateway feed", "daily figures, retry timing"),
+    "dq_psp_reference_collision": ("gateway feed", "look-ups by gateway reference"),
+    "dq_missing_fan_reference": ("gateway feed", "figures per fan"),
+    "dq_placeholder_fan_reference": ("gateway feed", "figures per fan"),
+    "dq_auth_code_contamination": ("gateway feed", "authorisation codes"),
+    "dq_sentinel_auth_code": ("gateway feed", "authorisation codes"),
+    "dq_approved_without_auth_code": ("gateway feed", "authorisation codes"),
+    "dq_scheme_ref_precision_lost": ("export format", "look-ups by scheme reference"),
+    "dq_missing_card_scheme": ("gateway feed", "rates per card scheme"),
+    "dq_invalid_card_bin": ("gateway feed", "repeated charges, rates per card range"),
+    "dq_missing_initiator": ("gateway feed", "rates per payment group"),
+    "dq_unlabelled_card_verification": ("gateway feed", "authorisation rates over all rows"),
+    "dq_missing_avs": ("gateway feed", "rates per address-check outcome"),
+    "dq_decline_without_reason": ("gateway feed", "decline mix"),
+    "dq_missing_issuer_country": ("gateway feed", "cross-border share"),
+    "dq_issuer_name_variant": ("reference data", "rates per issuer"),
+    "dq_non_reporting_currency": ("reference data", "values in the reporting currency"),
+    "dq_shared_server_ip": ("gateway feed", "figures per IP address"),
+    "masked_card_last_4": ("export format", "telling cards apart"),
+    "never_filled_columns": ("gateway feed", "every figure per such a column"),
+}
+
+# Rows with one of these are left out of the analysis base.
+EXCLUDING = ("dq_exact_duplicate_row", "dq_duplicate_charge_extra", "dq_status_reason_conflict")
 
-SEVERITY_ORDER = ("critical", "high", "medium")
+# Share of rows from which a defect that excludes nothing has this severity.
+SEVERITIES = ((0.25, "widespread"), (0.01, "notable"), (0.0, "isolated"))
 
 
 def issue_register(flagged: DataFrame) -> DataFrame:
-    """Defect classes with severity, owner, effect, rows affected and share of rows.
+    """Data-quality defects found, worst first.
 
-    Also lists masked card digits (every row whose last four digits are
-    unusable).  Zero-row classes are dropped; ordered by severity, then rows.
+    A defect that keeps rows out of the analysis base is ``excluding``; others are graded
+    by the share of rows they touch.  Besides the row flags it lists masked card digits
+    and columns that no row fills; ``detail`` names those columns, or says what the
+    flag means.  Defects without rows are left out.
     """
-    flags = {c[0]: F.col(c[0]) for c in ISSUE_CLASSES}
-    flags["masked_card_last_4"] = ~F.col("has_usable_card_last_4")
-    totals = _flag_totals(flagged, flags)
-    meta_rows = [c for c in ISSUE_CLASSES] + [
-        ("masked_card_last_4", "Card last four digits fully masked", "medium", "Data Engineering",
-         "Card-level duplicate and retry detection is not possible."),
-    ]
-    meta = F.array(*[
-        F.struct(F.lit(f).alias("issue"), F.lit(t).alias("title"), F.lit(s).alias("severity"),
-                 F.lit(o).alias("owner"), F.lit(i).alias("impact"))
-        for f, t, s, o, i in meta_rows
-    ])
-    order = F.array_position(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), F.col("severity")).cast("int")
-    joined = totals.select(
-        "*", F.filter(meta, lambda m: m["issue"] == F.col("issue"))[0].alias("m")
-    )
-    return (
-        joined.filter(F.col("rows_affected") > 0)
-        .select(
-            "issue", "m.title", "m.severity", "m.owner", "m.impact", "rows_affected", "total_rows",
-            F.round(F.lit(100.0) * F.col("rows_affected") / F.col("total_rows"), 1).alias("pct_of_rows"),
-            order.alias("severity_rank"),
+    unfilled = F.array_compact(F.array(*[
+        F.when(F.count(F.col(c)) == 0, F.lit(c)) for c in FACT_COLUMNS if c in flagged.columns
+    ]))
+    flags = {f: F.col(f) for f in FLAG_COLUMNS} | {"masked_card_last_4": ~F.col("has_usable_card_last_4")}
+    rows = flagged.agg(
+        F.count(F.lit(1)).alias("total_rows"), unfilled.alias("unfilled"), *[F.count_if(c).alias(f) for f, c in flags.items()]
+    ).withColumn("never_filled_columns", F.when(F.size("unfilled") > 0, F.col("total_rows")).otherwise(0))
+
+    def entry(issue: str) -> Column:
+        owner, spoils = SPOILS[issue]
+        meaning = F.array_join("unfilled", ", ") if issue == "never_filled_columns" else F.lit(COLUMN_DEFINITIONS.get(issue))
+        share = F.col(issue) / F.col("total_rows")
+        severity = F.lit("excluding") if issue in EXCLUDING else F.coalesce(*[F.when(share >= s, name) for s, name in SEVERITIES])
+        return F.struct(
+            F.lit(issue).alias("issue"), severity.alias("severity"), F.lit(owner).alias("owner"), F.lit(spoils).alias("spoils"),
+            meaning.alias("detail"), F.col(issue).alias("rows_affected"), pct(F.col(issue), F.col("total_rows"), 2).alias("pct_of_rows"),
         )
-        .orderBy("severity_rank", F.desc("rows_affected"), "issue")
-        .drop("severity_rank")
-    )
+
+    order = F.array_position(F.array(F.lit("excluding"), *[F.lit(n) for _, n in SEVERITIES]), F.col("severity"))
+    found = rows.select(F.explode(F.array(*map(entry, SPOILS))).alias("x")).select("x.*").where("rows_affected > 0")
+    return found.orderBy(order, F.desc("rows_affected"), "issue")

@@ -68,8 +68,8 @@ DO_NOT_RETRY_ACTIONS = ("stop_and_treat_as_cancellation", "hard_stop")
 
 MEASURES: dict[str, Measure] = {
     "attempts": Measure("count", lambda: F.col("transaction_key")),
-    "approvals": Measure("sum", lambda: F.when(_approved(), 1).otherwise(0)),
-    "non_approvals": Measure("sum", lambda: F.when(_approved(), 0).otherwise(1)),
+    "approvals": Measure("count", lambda: F.when(_approved(), 1)),
+    "non_approvals": Measure("count", lambda: F.when(_approved(), None).otherwise(1)),
     "attempted_value_usd": Measure("sum", lambda: F.col("amount_usd")),
     "approved_value_usd": Measure("sum", lambda: F.when(_approved(), F.col("amount_usd")).otherwise(0)),
     "declined_value_usd": Measure("sum", lambda: F.when(_approved(), 0).otherwise(F.col("amount_usd"))),

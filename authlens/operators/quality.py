@@ -183,31 +183,40 @@ GROUP_INPUT_COLUMNS: tuple[str, ...] = (
 
 
 def group_flags(df: DataFrame, cfg: Config) -> DataFrame:
-    """Add the four group-level flags to enriched rows.
-
-    The offending groups are joined onto a narrow projection (key and group
-    columns), not onto the wide rows, so a group join that cannot be
-    broadcast shuffles about ten columns.  Only rows carrying a group flag
-    are kept (few by nature) and joined back by ``transaction_key`` once;
-    every other row gets false.  That key set is written once to the
-    session's checkpoint folder and counted there; it is broadcast only at
-    or below ``cfg.broadcast_max_flagged`` rows, otherwise the join back is
-    a shuffle join, so the wide rows are never shuffled on a size guess.
+    """Add the group-level flags to enriched rows.
+
+    Issuer names spelt several ways and shared IPs are few values that many rows carry.
+    Each set is written, counted and, up to ``cfg.broadcast_max_rows`` values, broadcast,
+    so those rows are flagged where they are read.  Colliding references and repeated
+    charges concern few rows each; they are found on a narrow projection and joined back
+    by ``transaction_key``, as is a set too large to broadcast.
     """
-    narrow = df.select("transaction_key", *GROUP_INPUT_COLUMNS)
+    names = variant_issuer_names(df).checkpoint()
+    ips = shared_ips(df, cfg.shared_ip_min_countries).checkpoint()
+    in_scan, by_key = {}, {}
+    for flag, column, values in (
+        ("dq_issuer_name_variant", "issuer_name_std", names), ("dq_shared_server_ip", "fan_ip", ips)
+    ):
+        small = values.count() <= cfg.broadcast_max_rows
+        (in_scan if small else by_key)[flag] = (column, values)
+
+    none = names.limit(0), ips.limit(0)
     marked = apply_group_flags(
-        narrow,
+        df.select("transaction_key", *GROUP_INPUT_COLUMNS),
         colliding_references(df),
-        variant_issuer_names(df),
-        shared_ips(df, cfg.shared_ip_min_countries),
+        names if "dq_issuer_name_variant" in by_key else none[0],
+        ips if "dq_shared_server_ip" in by_key else none[1],
         repeated_charge_groups(df),
     )
-    hits = marked.filter(reduce(lambda a, b: a | b, [F.col(c) for c in GROUP_FLAG_COLUMNS])).select(
-        "transaction_key", *GROUP_FLAG_COLUMNS
-    ).checkpoint(eager=True)
+    joined = [f for f in GROUP_FLAG_COLUMNS if f not in in_scan]
+    hits = marked.filter(reduce(lambda a, b: a | b, [F.col(c) for c in joined])).select(
+        "transaction_key", *joined
+    ).checkpoint()
     if hits.count() <= cfg.broadcast_max_flagged:
         hits = F.broadcast(hits)
     out = df.join(hits, "transaction_key", "left")
+    for flag, (column, values) in in_scan.items():
+        out = _mark(out, F.broadcast(values), [column], flag)
     return out.select(
         *[c for c in df.columns],
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in GROUP_FLAG_COLUMNS],

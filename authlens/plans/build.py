@@ -9,7 +9,6 @@ flagged table, so the raw export is scanned once per build.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from authlens.operators.keys import key_rows
 from authlens.operators.quality import flag_quality
 from authlens.plans.workspace import new_table_path
 from authlens.sources.feed import read_feed
-from authlens.sources.maps import LookupMaps, read_maps, require_unique_keys
+from authlens.sources.maps import DuplicateLookupKey, LookupMaps, read_maps, require_unique_keys
 
 FEED_TABLE = "gateway_attempts"
 
@@ -61,17 +60,23 @@ def build_flagged(spark: SparkSession, raw: DataFrame, maps: LookupMaps, cfg: Co
     return out
 
 
-def flagged_attempts(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT, fmt: str = "parquet") -> DataFrame:
+def flagged_attempts(
+    spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT, fmt: str = "parquet", lookups: bool = True
+) -> DataFrame:
     """The flagged attempts of the export in ``sf_dir``, built once per run.
 
     The first call in an application builds and writes the table; later
     calls with the same folder and parameters read the written table.
+    Without ``lookups`` the lookup tables count as empty.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), fmt, repr(cfg))
+    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), fmt, repr(cfg), lookups)
     with _LOCK:
         path = _BUILT.get(key)
         if path is None:
-            path = build_flagged(spark, load_feed(spark, sf_dir, fmt), load_maps(spark, sf_dir, fmt), cfg)
+            maps = load_maps(spark, sf_dir, fmt)
+            if not lookups:
+                maps = LookupMaps(**{name: df.limit(0) for name, df in vars(maps).items()})
+            path = build_flagged(spark, load_feed(spark, sf_dir, fmt), maps, cfg)
             _BUILT[key] = path
     return spark.read.parquet(path)
 
@@ -79,3 +84,12 @@ def flagged_attempts(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT, fm
 def analysis_base(flagged: DataFrame) -> DataFrame:
     """Real payments that are safe to count: the population of every rate report."""
     return flagged.filter("is_payment AND is_analysis_eligible")
+
+
+def export_attempts(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Flagged attempts for jobs that use nothing of the lookup tables, which therefore
+    run even where a lookup repeats a key."""
+    try:
+        return flagged_attempts(spark, sf_dir, cfg)
+    except DuplicateLookupKey:
+        return flagged_attempts(spark, sf_dir, cfg, lookups=False)

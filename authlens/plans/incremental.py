@@ -106,7 +106,8 @@ class IncrementalFact:
         path = f"{self.store}/commits"
         if not path_exists(self.spark, path):
             return []
-        rows = self.spark.read.parquet(path).select("seq", "batch_id").collect()
+        # A commit that was cut off left a folder without data, which counts as none.
+        rows = self.spark.read.schema("batch_id string, seq long").parquet(path).collect()
         return sorted((r["seq"], r["batch_id"]) for r in rows)
 
     def committed(self) -> list[str]:

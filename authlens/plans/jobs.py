@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from authlens.config import DEFAULT
 from authlens.operators import analyses, checks, marts, metrics
 from authlens.operators.keys import key_rows
-from authlens.plans.build import analysis_base, flagged_attempts, load_feed, load_maps
+from authlens.plans.build import analysis_base, export_attempts, flagged_attempts, load_feed, load_maps
 from authlens.plans.workspace import named_table_path, new_table_path
+from authlens.sources.feed import read_feed
 from authlens.sources.maps import lookup_key_report
 
 
@@ -32,6 +33,10 @@ def _columns(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return _flagged(spark, sf_dir).select(*columns)
 
 
+def _export_columns(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    return export_attempts(spark, sf_dir).select(*columns)
+
+
 # ---------------------------------------------------------------- sources and keys
 
 def ingest_raw_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,6 +47,15 @@ def ingest_raw_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def ingest_csv_exports(spark: SparkSession, exports: str) -> DataFrame:
+    """Check the header of every CSV file in a folder, then write all rows as a raw text
+    table; a wrong header stops the job before anything is written."""
+    raw = read_feed(spark, exports, "csv")
+    path = new_table_path(spark, "raw_csv_feed")
+    raw.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def key_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Content hash, occurrence number and transaction key of every raw row."""
     keyed = key_rows(load_feed(spark, sf_dir), salt_buckets=DEFAULT.salt_buckets,
@@ -61,14 +75,14 @@ def build_attempt_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_analysis_base(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the analysis base (countable payments) and return its key columns."""
-    path = named_table_path(spark, "analysis_base")
+    path = named_table_path(spark, "analysis_base", sf_dir)
     marts.base_table(_base(spark, sf_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("transaction_key", "gateway", "is_approved", "amount_usd", "payment_group")
 
 
 def publish_quality_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the per-attempt quality table (22 flags) and return its summary columns."""
-    path = named_table_path(spark, "quality_table")
+    path = named_table_path(spark, "quality_table", sf_dir)
     marts.quality_table(_flagged(spark, sf_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(
         "transaction_key", "gateway", "dq_issue_count", "is_analysis_eligible", "is_payment"
@@ -78,47 +92,47 @@ def publish_quality_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- conformed columns
 
 def conform_references(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "gateway", "merchant_account", "psp_reference",
+    return _export_columns(spark, sf_dir, "transaction_key", "gateway", "merchant_account", "psp_reference",
                     "scheme_reference", "has_precision_lost_scheme_ref")
 
 
 def conform_timing(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "creation_clock_raw", "creation_seconds_into_hour",
+    return _export_columns(spark, sf_dir, "transaction_key", "creation_clock_raw", "creation_seconds_into_hour",
                     "source_timezone", "has_resolvable_timestamp")
 
 
 def conform_money(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "gateway", "currency", "amount")
+    return _export_columns(spark, sf_dir, "transaction_key", "gateway", "currency", "amount")
 
 
 def conform_instrument(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "payment_method_raw", "card_product", "card_scheme",
+    return _export_columns(spark, sf_dir, "transaction_key", "payment_method_raw", "card_product", "card_scheme",
                     "card_bin", "has_invalid_card_bin")
 
 
 def conform_initiator(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "transaction_type_raw", "transaction_initiator",
+    return _export_columns(spark, sf_dir, "transaction_key", "transaction_type_raw", "transaction_initiator",
                     "fan_reference", "has_placeholder_fan_reference")
 
 
 def conform_outcome(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "gateway_status", "is_approved", "authorisation_code",
+    return _export_columns(spark, sf_dir, "transaction_key", "gateway_status", "is_approved", "authorisation_code",
                     "has_sentinel_auth_code", "decline_reason_raw", "has_auth_code_contamination")
 
 
 def conform_verification(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "avs_response_raw", "cvc2_response_raw",
+    return _export_columns(spark, sf_dir, "transaction_key", "avs_response_raw", "cvc2_response_raw",
                     "three_ds_enrolment_raw", "three_ds_outcome_raw")
 
 
 def conform_geography(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "fan_country", "fan_ip", "fan_email_token",
+    return _export_columns(spark, sf_dir, "transaction_key", "fan_country", "fan_ip", "fan_email_token",
                     "billing_country", "issuer_country", "issuer_name", "issuer_bin")
 
 
 def union_feeds(spark, sf_dir):
     """Rows and approvals per gateway after stacking the conformed feeds."""
-    return _flagged(spark, sf_dir).groupBy("gateway").agg(
+    return export_attempts(spark, sf_dir).groupBy("gateway").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count(F.when(F.col("is_approved"), True)).cast("bigint").alias("approvals"),
     )
@@ -127,11 +141,11 @@ def union_feeds(spark, sf_dir):
 # ---------------------------------------------------------------- enrichment
 
 def enrich_fx(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "currency", "amount_usd", "fx_basis", "is_reporting_currency")
+    return _export_columns(spark, sf_dir, "transaction_key", "currency", "amount_usd", "fx_basis", "is_reporting_currency")
 
 
 def enrich_purpose_band(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "transaction_purpose", "amount_band")
+    return _export_columns(spark, sf_dir, "transaction_key", "transaction_purpose", "amount_band")
 
 
 def enrich_decline_taxonomy(spark, sf_dir):
@@ -148,37 +162,37 @@ def enrich_issuer(spark, sf_dir):
 
 
 def enrich_initiator_stage(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "initiator_inferred", "mit_stage")
+    return _export_columns(spark, sf_dir, "transaction_key", "initiator_inferred", "mit_stage")
 
 
 def enrich_three_ds_status(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "gateway", "three_ds_status")
+    return _export_columns(spark, sf_dir, "transaction_key", "gateway", "three_ds_status")
 
 
 def enrich_geography(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "fan_country", "geo_corridor", "region")
+    return _export_columns(spark, sf_dir, "transaction_key", "fan_country", "geo_corridor", "region")
 
 
 def enrich_revenue_group(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "revenue_stream", "payment_group")
+    return _export_columns(spark, sf_dir, "transaction_key", "revenue_stream", "payment_group")
 
 
 def enrich_creator_share(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "amount_usd", "creator_share_usd", "reporting_date")
+    return _export_columns(spark, sf_dir, "transaction_key", "amount_usd", "creator_share_usd", "reporting_date")
 
 
 # ---------------------------------------------------------------- flags
 
 def flag_exact_duplicates(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "record_hash", "dq_exact_duplicate_row")
+    return _export_columns(spark, sf_dir, "transaction_key", "record_hash", "dq_exact_duplicate_row")
 
 
 def flag_psp_collisions(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "psp_reference", "dq_psp_reference_collision")
+    return _export_columns(spark, sf_dir, "transaction_key", "psp_reference", "dq_psp_reference_collision")
 
 
 def flag_duplicate_charges(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "dq_suspected_duplicate_charge", "dq_duplicate_charge_extra")
+    return _export_columns(spark, sf_dir, "transaction_key", "dq_suspected_duplicate_charge", "dq_duplicate_charge_extra")
 
 
 def flag_status_conflicts(spark, sf_dir):
@@ -187,18 +201,18 @@ def flag_status_conflicts(spark, sf_dir):
 
 
 def flag_field_defects(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "dq_missing_timestamp", "dq_missing_card_scheme",
+    return _export_columns(spark, sf_dir, "transaction_key", "dq_missing_timestamp", "dq_missing_card_scheme",
                     "dq_missing_initiator", "dq_missing_avs", "dq_non_reporting_currency",
                     "dq_missing_fan_reference", "dq_missing_issuer_country", "dq_unlabelled_card_verification",
                     "dq_placeholder_fan_reference", "dq_scheme_ref_precision_lost", "dq_invalid_card_bin")
 
 
 def flag_issuer_name_variants(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "issuer_name_std", "dq_issuer_name_variant")
+    return _export_columns(spark, sf_dir, "transaction_key", "issuer_name_std", "dq_issuer_name_variant")
 
 
 def flag_shared_server_ip(spark, sf_dir):
-    return _columns(spark, sf_dir, "transaction_key", "fan_ip", "dq_shared_server_ip")
+    return _export_columns(spark, sf_dir, "transaction_key", "fan_ip", "dq_shared_server_ip")
 
 
 def flag_eligibility(spark, sf_dir):
@@ -259,6 +273,11 @@ def approval_drivers(spark, sf_dir):
     return analyses.approval_drivers(_base(spark, sf_dir))
 
 
+def gateway_failover_gain(spark, sf_dir):
+    """Approvals that sending retryable declines to the other gateway would add."""
+    return analyses.gateway_failover_gain(_base(spark, sf_dir), DEFAULT.market_min_attempts)
+
+
 def like_for_like_routing(spark, sf_dir):
     return analyses.like_for_like_routing(_base(spark, sf_dir), DEFAULT)
 
@@ -276,11 +295,11 @@ def analysis_base_reconciliation(spark, sf_dir):
 
 
 def issuer_spelling_map(spark, sf_dir):
-    return analyses.issuer_spelling_map(_flagged(spark, sf_dir))
+    return analyses.issuer_spelling_map(export_attempts(spark, sf_dir))
 
 
 def shared_ip_register(spark, sf_dir):
-    return analyses.shared_ip_register(_flagged(spark, sf_dir), DEFAULT)
+    return analyses.shared_ip_register(export_attempts(spark, sf_dir), DEFAULT)
 
 
 def approx_paying_fans(spark, sf_dir):
@@ -376,11 +395,11 @@ def check_unmapped_avs_codes(spark, sf_dir):
 
 
 def monitor_missing_timestamps(spark, sf_dir):
-    return checks.missing_timestamps(_flagged(spark, sf_dir))
+    return checks.missing_timestamps(export_attempts(spark, sf_dir))
 
 
 def monitor_psp_collisions(spark, sf_dir):
-    return checks.psp_collisions(_flagged(spark, sf_dir))
+    return checks.psp_collisions(export_attempts(spark, sf_dir))
 
 
 def monitor_status_conflicts(spark, sf_dir):
@@ -388,16 +407,8 @@ def monitor_status_conflicts(spark, sf_dir):
 
 
 def monitor_duplicate_charges(spark, sf_dir):
-    return checks.duplicate_charges(_flagged(spark, sf_dir))
+    return checks.duplicate_charges(export_attempts(spark, sf_dir))
 
 
 def check_fact_columns(spark, sf_dir):
     return checks.check_fact_columns(marts.fact_attempts(_flagged(spark, sf_dir)))
-
-
-def check_quality_keys_in_fact(spark, sf_dir):
-    flagged = _flagged(spark, sf_dir)
-    return checks.keys_in_fact(
-        marts.fact_attempts(flagged),
-        {"quality_table": marts.quality_table(flagged), "analysis_base": analysis_base(flagged)},
-    )

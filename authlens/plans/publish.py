@@ -4,6 +4,7 @@ output and analysis exports."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from authlens.config import DEFAULT, Config
 from authlens.operators import analyses, checks, docs, marts
 from authlens.operators.checks import CountedTests, DataTest
 from authlens.plans.build import analysis_base, build_flagged, flagged_attempts, load_feed, load_maps
-from authlens.plans.workspace import named_table_path, write_concurrently
+from authlens.plans.workspace import named_table_path, new_table_path, write_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +53,8 @@ def data_tests(raw: DataFrame, flagged: DataFrame, maps,
         DataTest("payments reconcile", "error", checks.payments_reconcile(flagged, base)),
         DataTest("quality and base keys in fact", "error",
                  checks.keys_in_fact(fact, {"quality_table": quality, "analysis_base": base})),
-        DataTest("unmapped decline reasons", "warn", checks.unmapped_decline_reasons(flagged, maps)),
-        DataTest("unmapped avs codes", "warn", checks.unmapped_avs_codes(flagged, maps)),
+        DataTest("unmapped decline reasons", "error", checks.unmapped_decline_reasons(flagged, maps)),
+        DataTest("unmapped avs codes", "error", checks.unmapped_avs_codes(flagged, maps)),
         DataTest("missing timestamps", "warn", checks.missing_timestamps(flagged)),
         DataTest("psp reference collisions", "warn", checks.psp_collisions(flagged)),
         DataTest("status reason conflicts", "warn", checks.status_conflicts(flagged)),
@@ -80,45 +81,52 @@ PUBLISHED = {
     "regional_performance": lambda f: marts.regional_performance(analysis_base(f)),
 }
 
-def write_published(flagged: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write every published table under ``out_dir`` with its column
-    definitions attached (replacing earlier output); table name -> path."""
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in PUBLISHED}
-    frames = {name: docs.describe(make(flagged)) for name, make in PUBLISHED.items()}
+
+def _write_all(frames: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write each frame to a folder of its name, replacing earlier output; name -> path."""
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in frames}
     write_concurrently(
-        (lambda df=frames[name], path=paths[name]: df.write.mode("overwrite").parquet(path))
-        for name in PUBLISHED
+        (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path)) for name, df in frames.items()
     )
     return paths
 
 
+def write_published(flagged: DataFrame, out_dir: str, names: Iterable[str] = PUBLISHED) -> dict[str, str]:
+    """Write published tables under ``out_dir`` with their column definitions attached;
+    table name -> path."""
+    return _write_all({name: docs.describe(PUBLISHED[name](flagged)) for name in names}, out_dir)
+
+
+def check_quality_keys_in_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keys of the published quality table and analysis base that the published fact lacks."""
+    names = ("attempt_fact", "quality_table", "analysis_base")
+    paths = write_published(flagged_attempts(spark, sf_dir, DEFAULT), named_table_path(spark, "keys", sf_dir), names)
+    keys = {name: spark.read.parquet(path).select("transaction_key") for name, path in paths.items()}
+    return checks.keys_in_fact(keys.pop("attempt_fact"), keys)
+
+
 def document_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Data dictionary of the published layers.
 
-    Publishes the tables of the build with their definitions attached, then
-    reads them back: one row per layer and column with its type, the
-    definition a reader of that table sees, and how many rows fill it.
+    One row per layer and column with its type, the definition that the published table
+    carries, and how many rows fill it.  Nothing is written.
     """
     flagged = flagged_attempts(spark, sf_dir, DEFAULT)
-    paths = write_published(flagged, named_table_path(spark, "documented"))
-    return docs.column_catalog({name: spark.read.parquet(path) for name, path in paths.items()})
-
-
-ERROR_CHECKS = ("row count conserved", "payments reconcile", "quality and base keys in fact")
+    return docs.column_catalog({name: docs.describe(make(flagged)) for name, make in PUBLISHED.items()})
 
 
 def build_all(spark: SparkSession, sf_dir: str, out_dir: str, cfg: Config = DEFAULT) -> dict[str, str]:
     """Run every stage once and publish the tables under ``out_dir``.
 
     Order: validate the raw schema and the lookup keys; persist the flagged
-    attempts once; write each published table (replacing earlier output);
-    run the error-level tests and stop on any returned row; report the
-    warn-level monitors.  Returns table name -> path.
+    attempts once; write each table aside; run the error-level tests on those and
+    stop on any returned row, which leaves earlier output as it was; report the
+    warn-level monitors; replace the published tables.  Returns table name -> path.
     """
     raw = load_feed(spark, sf_dir)
     maps = load_maps(spark, sf_dir)
     flagged = spark.read.parquet(build_flagged(spark, raw, maps, cfg))
-    paths = write_published(flagged, out_dir)
+    paths = write_published(flagged, new_table_path(spark, "staged"))
     fact = spark.read.parquet(paths["attempt_fact"])
     base = spark.read.parquet(paths["analysis_base"])
     quality = spark.read.parquet(paths["quality_table"])
@@ -135,12 +143,12 @@ def build_all(spark: SparkSession, sf_dir: str, out_dir: str, cfg: Config = DEFA
     for name, severity, rows in checks.enforce(tests):
         if rows:
             log.warning("data test %s (%s): %d rows", name, severity, rows)
-    return paths
+    return _write_all({name: spark.read.parquet(path) for name, path in paths.items()}, out_dir)
 
 
 def build_all_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Full build into this run's published folder; rows per published table."""
-    paths = build_all(spark, sf_dir, named_table_path(spark, "marts"))
+    paths = build_all(spark, sf_dir, named_table_path(spark, "marts", sf_dir))
     parts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
@@ -161,7 +169,7 @@ def publish_fact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     file per (date, gateway) it holds.  Shuffling by the partition columns
     first would send a whole reporting period of one gateway to one task.
     """
-    path = named_table_path(spark, "attempt_fact_partitioned")
+    path = named_table_path(spark, "attempt_fact_partitioned", sf_dir)
     fact = marts.fact_attempts(flagged_attempts(spark, sf_dir, DEFAULT))
     fact.write.mode("overwrite").partitionBy("reporting_date", "gateway").parquet(path)
     return (
@@ -208,7 +216,7 @@ def export_analyses(base: DataFrame, out_dir: str) -> dict[str, str]:
 def export_analysis_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the seven analyses; data rows written per file."""
     base = analysis_base(flagged_attempts(spark, sf_dir, DEFAULT))
-    paths = export_analyses(base, named_table_path(spark, "exports"))
+    paths = export_analyses(base, named_table_path(spark, "exports", sf_dir))
     parts = [
         spark.read.option("header", True).csv(p).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("analysis"), "rows"

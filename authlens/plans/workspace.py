@@ -8,6 +8,7 @@ temporary folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -24,6 +25,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if chosen.isDefined():
+        return chosen.get().rstrip("/")
     app = spark.sparkContext.applicationId
     if app in _LOCAL_ROOT:
         return _LOCAL_ROOT[app]
@@ -45,9 +49,11 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def named_table_path(spark: SparkSession, name: str) -> str:
-    """A stable location for a published table of this run (rewritten in place)."""
-    return f"{run_folder(spark)}/published/{name}"
+def named_table_path(spark: SparkSession, name: str, source: str) -> str:
+    """A stable location for what this run publishes from the folder ``source`` (rewritten
+    in place); other folders have locations of their own."""
+    own = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{run_folder(spark)}/published/{own}/{name}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,6 +68,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
 # Independent writes of one step run as concurrent Spark jobs, so executors
 # stay busy instead of idling between short jobs.
 WRITE_THREADS = 4

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -36,30 +38,61 @@ def validate_columns(found: list[str] | tuple[str, ...], declared: tuple[str, ..
         raise SchemaMismatch(f"raw export columns differ: missing={missing} unexpected={extra}")
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """Column names of each CSV file at ``path`` (a file or a folder), from its first line.
+
+    Only the first line of a file is opened, compressed or not; the number of files, not
+    their size, decides how long this takes.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    top = jvm.org.apache.hadoop.fs.Path(path)
+    files = top.getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    found = {}
+    for status in files.listStatus(top):
+        place = status.getPath()
+        if status.isDirectory() or place.getName()[0] in "._":
+            continue
+        raw, codec = files.open(place), codecs.getCodec(place)
+        stream = codec.createInputStream(raw) if codec is not None else raw
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            found[place.toString()] = tuple(next(csv.reader([(lines.readLine() or "").lstrip("\ufeff")]), ()))
+        finally:
+            lines.close()
+    return found
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All CSV files at ``path``, each by its own header; files of one column order are
+    read together."""
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for place, names in csv_headers(spark, path).items():
+        validate_columns(names)
+        if len(names) != len(set(names)):
+            raise SchemaMismatch(f"{place} repeats a column name")
+        orders.setdefault(names, []).append(place)
+    out = spark.createDataFrame([], RAW_SCHEMA)
+    for names, places in orders.items():
+        schema = StructType([StructField(c, StringType(), True) for c in names])
+        rows = spark.read.schema(schema).csv(
+            places, header=True, enforceSchema=True, quote='"', escape='"', multiLine=True, mode="FAILFAST",
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )
+        out = out.unionByName(rows)
+    return out.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS])
+
+
 def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the export as 38 string columns, checking names before any row.
 
-    ``fmt='csv'`` reads a header CSV in which quoted fields may hold commas;
-    the header is checked first (Spark reads only the first line for it),
-    then the file is read with the fixed all-string schema, failing on a
-    malformed row instead of dropping it.  Parquet input is checked from its
-    footer schema and every column is read as text.
+    ``fmt='csv'`` reads header CSV files in any column order, with quoted commas, quotes
+    and line breaks; empty texts are null, and a malformed row stops the read.  A quoted
+    line break keeps a file from being split, so a large export should come as many
+    files.  Parquet input is checked from its footer schema, every column read as text.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-        validate_columns(header)
-        df = (
-            spark.read.schema(RAW_SCHEMA)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", False)
-            .option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    else:
-        df = spark.read.format(fmt).load(path)
-        validate_columns(df.columns)
+        return _read_csv(spark, path)
+    df = spark.read.format(fmt).load(path)
+    validate_columns(df.columns)
     return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])

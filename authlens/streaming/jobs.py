@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from authlens.plans.build import FEED_TABLE
-from authlens.plans.workspace import new_table_path
+from authlens.plans.workspace import is_folder, new_table_path
 from authlens.streaming import attempts as st
 
+# Bounds what one micro-batch reads, however long the backlog.
+FILES_PER_BATCH = 1_000
+
 
 def _source(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return st.raw_stream(spark, sf_dir.rstrip("/"), f"{FEED_TABLE}.parquet")
+    """The export as a stream of files, be it one file or a folder of part files."""
+    folder, table = sf_dir.rstrip("/"), f"{FEED_TABLE}.parquet"
+    if is_folder(spark, f"{folder}/{table}"):
+        return st.raw_stream(spark, f"{folder}/{table}", max_files_per_trigger=FILES_PER_BATCH)
+    return st.raw_stream(spark, folder, table)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -1,5 +1,7 @@
 """Incremental merge equals a full build over the same rows."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT
@@ -41,3 +43,12 @@ def test_batches_in_any_order_equal_full_build(spark, sf0001, scratch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     totals = [F.sum(F.col(c).cast("int")).alias(c) for c in FLAG_COLUMNS + ("is_analysis_eligible",)]
     assert inc.agg(*totals).first() == full.agg(*totals).first()
+
+
+def test_merge_after_a_stop_during_the_first_commit(spark, sf0001, scratch):
+    raw = load_feed(spark, sf0001).limit(50)
+    store = IncrementalFact(spark, f"{scratch}/store", load_maps(spark, sf0001), DEFAULT)
+    # What a commit leaves that was cut off before its data file was there.
+    os.makedirs(f"{scratch}/store/commits/seq=0/_temporary")
+    assert store.committed() == []
+    assert store.merge("b0", raw) and store.fact().count() == 50
