@@ -152,20 +152,6 @@ GATEWAYS: dict[str, Callable[[], dict[str, Column]]] = {
 }
 
 
-def conform_gateway(keyed: DataFrame, gateway: str, rules: dict[str, Column]) -> DataFrame:
-    """Rows of one gateway projected onto the contract."""
-    exprs = [F.col(k) for k in KEY_COLUMNS] + [rules[c].alias(c) for c in CONTRACT_COLUMNS if c not in KEY_COLUMNS]
-    return keyed.filter(F.col("vendor") == gateway).select(*exprs)
-
-
-def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """Stack conformed feeds by column name; a column one side lacks is null."""
-    out = feeds[0]
-    for f in feeds[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def _by_gateway(column: str, rules: dict[str, dict[str, Column]]) -> Column:
     """One contract column over all gateways: a CASE on the vendor, or the
     shared rule itself when every gateway uses the same expression."""

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT
-from authlens.operators import analyses, checks, marts, metrics
+from authlens.operators import analyses, checks, marts, metrics, retries
 from authlens.operators.keys import key_rows
 from authlens.plans.build import analysis_base, export_attempts, flagged_attempts, load_feed, load_maps
 from authlens.plans.workspace import named_table_path, new_table_path
 from authlens.sources.feed import read_feed
-from authlens.sources.maps import lookup_key_report
+from authlens.sources.maps import LookupMaps, lookup_key_report, require_unique_keys
 
 
 def _flagged(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -181,6 +181,24 @@ def enrich_creator_share(spark, sf_dir):
     return _export_columns(spark, sf_dir, "transaction_key", "amount_usd", "creator_share_usd", "reporting_date")
 
 
+# ---------------------------------------------------------------- retries, from the dated export
+
+def _dated_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Countable attempts with real times; only the decline lookup is used."""
+    maps = load_maps(spark, sf_dir)
+    maps = LookupMaps(maps.decline, maps.avs.limit(0), maps.issuer.limit(0))
+    deliveries = spark.read.parquet(f"{sf_dir.rstrip('/')}/attempt_deliveries.parquet")
+    return retries.dated_attempts(deliveries, maps, DEFAULT, require_unique_keys(maps))
+
+
+def retry_recovery(spark, sf_dir):
+    return retries.retry_recovery(_dated_attempts(spark, sf_dir))
+
+
+def retry_timing(spark, sf_dir):
+    return retries.retry_timing(_dated_attempts(spark, sf_dir))
+
+
 # ---------------------------------------------------------------- flags
 
 def flag_exact_duplicates(spark, sf_dir):
