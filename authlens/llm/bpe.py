@@ -49,6 +49,7 @@ DIFFERING = _differing()
 # Pieces of more characters than this are not remembered.
 LONG = 200
 NEVER = np.int32(2**31 - 1)
+SLOT_BITS = 19
 
 
 def pieces_of(text: str) -> list[str]:
@@ -92,6 +93,12 @@ class Vocabulary:
         keys = self.left * self.size + self.right
         self._order = np.argsort(keys, kind="stable").astype(np.int32)
         self._keys = np.append(keys[self._order], np.iinfo(np.int64).max)
+        # Most pairs are settled by a slot that at most one pair of the list falls into.
+        slots = self._slot(keys)
+        self._slot_keys = np.full(1 << SLOT_BITS, -1, np.int64)
+        self._slot_ranks = np.full(1 << SLOT_BITS, NEVER)
+        self._slot_keys[slots], self._slot_ranks[slots] = keys, np.arange(len(keys))
+        self._crowded = np.bincount(slots, minlength=1 << SLOT_BITS) > 1
         self.lookahead = self._sufficient_lookahead()
 
     def _sufficient_lookahead(self) -> int:
@@ -113,11 +120,19 @@ class Vocabulary:
             joined[a] = max(joined[a], length[b] + free)
         return max(*formed.values(), *joined)
 
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
     def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of each pair in the merge list, NEVER if it isn't there."""
         keys = a.astype(np.int64) * self.size + b
-        at = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[at] == keys, self._order[np.minimum(at, len(self._order) - 1)], NEVER)
+        slots = self._slot(keys)
+        out = np.where(self._slot_keys[slots] == keys, self._slot_ranks[slots], NEVER)
+        rest = np.flatnonzero(self._crowded[slots])
+        at = np.searchsorted(self._keys, keys[rest])
+        out[rest] = np.where(self._keys[at] == keys[rest], self._order[np.minimum(at, len(self._order) - 1)], NEVER)
+        return out
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Ids (little-endian, 32 bits) of each non-empty piece; all pieces merge side by
@@ -184,15 +199,18 @@ class Words:
             self.learn([pieces])
             return b"".join(map(self.known.__getitem__, pieces))
 
-    def learn(self, lists: Iterable[list[str]]) -> None:
-        """Encode, in one go, whatever in these lists isn't known yet."""
+    def learn(self, lists: Iterable[list[str]]) -> set[str]:
+        """Encode, in one go, whatever in these lists isn't known yet; returns the pieces
+        that are too long for that."""
         wanted = set().union(*lists)
-        new = list(wanted.difference(self.known))
+        new = wanted.difference(self.known)
         if len(self.known) + len(new) > self.most:
             self.known = dict(islice(self.known.items(), self.most // 2))
-            new = list(wanted.difference(self.known))
-        if new:
-            self.known.update(zip(new, self.vocab.merge([p.encode() for p in new])))
+            new = wanted.difference(self.known)
+        long = {p for p in new if len(p) > LONG}
+        if short := list(new - long if long else new):
+            self.known.update(zip(short, self.vocab.merge([p.encode() for p in short])))
+        return long
 
 
 @lru_cache(maxsize=4)
@@ -334,17 +352,20 @@ def token_stream(text: str, known: Words, part: int = 1 << 19) -> Iterator[bytes
 def token_streams(texts: Iterable[str], known: Words, part: int = 1 << 19) -> Iterator[Iterable[bytes]]:
     """``token_stream`` of each text.  Texts that end within one part are final at once;
     the new words of several such texts are merged together."""
-    group: list[list[str] | str] = []
+    group: list[tuple[str, list[str] | None]] = []
     size = 0
 
     def flush() -> Iterator[Iterable[bytes]]:
-        known.learn(x for x in group if isinstance(x, list))
-        for x in group:
-            yield [known.encode(x)] if isinstance(x, list) else token_stream(x, known, part)
+        long = known.learn(pieces for _, pieces in group if pieces is not None)
+        for text, pieces in group:
+            if pieces is None or long and not long.isdisjoint(pieces):
+                yield token_stream(text, known, part)
+            else:
+                yield [known.encode(pieces)]
 
     for text in texts:
-        pieces = pieces_of(text) if len(text) <= part and not any(t in text for t in known.vocab.added) else None
-        group.append(text if pieces is None or max(map(len, pieces), default=0) > LONG else pieces)
+        short = len(text) <= part and not any(t in text for t in known.vocab.added)
+        group.append((text, pieces_of(text) if short else None))
         size += len(text)
         if size > 4 * part:
             yield from flush()

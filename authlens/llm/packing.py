@@ -74,14 +74,16 @@ class Schedule:
         doc, rounds = _runs(begin, end - begin + 1)
         owner = queue[doc]
         position, low, high = (np.empty(len(doc), np.int64) for _ in range(3))
-        for at in range(0, len(doc), 1 << 16):
-            part = slice(at, at + (1 << 16))
-            before, after = self.sent(rounds[part] - 1), self.sent(rounds[part])
-            mine = np.arange(before.shape[1])
+        step = max(1, (1 << 20) // len(self.sizes)) if len(self.sizes) else 1
+        for at in range(0, len(doc), step):
+            part = slice(at, at + step)
+            # Documents of one task meet in the same rounds, whatever their queue.
+            turns, place = np.unique(rounds[part], return_inverse=True)
+            before, after = self.sent(turns - 1), self.sent(turns)
             # Queues before this one have had their turn in this round, the others not.
-            earlier = np.arange(len(self.sizes))[:, None] < owner[part]
-            position[part] = np.where(earlier, after, before).sum(0)
-            low[part], high[part] = before[owner[part], mine], after[owner[part], mine]
+            ahead = np.cumsum(after, 0) - after + np.cumsum(before[::-1], 0)[::-1]
+            cell = owner[part], place
+            position[part], low[part], high[part] = ahead[cell], before[cell], after[cell]
         a, b = np.maximum(low, first[doc]), np.minimum(high, (first + count)[doc])
         some = b > a
         doc, a, b, position = doc[some], a[some], b[some], (position + a - low)[some]
