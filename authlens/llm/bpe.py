@@ -18,7 +18,8 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, islice
+from operator import not_
 
 import numpy as np
 import pandas as pd
@@ -356,12 +357,17 @@ def token_streams(texts: Iterable[str], known: Words, part: int = 1 << 19) -> It
     size = 0
 
     def flush() -> Iterator[Iterable[bytes]]:
-        long = known.learn(pieces for _, pieces in group if pieces is not None)
-        for text, pieces in group:
-            if pieces is None or long and not long.isdisjoint(pieces):
+        found = [list(map(known.known.get, pieces or ())) for _, pieces in group]
+        gaps = [list(compress(range(len(ids)), map(not_, ids))) for ids in found]
+        new = [[pieces[i] for i in gap] for (_, pieces), gap in zip(group, gaps)]
+        long = known.learn(new)
+        for (text, pieces), ids, gap, fresh in zip(group, found, gaps, new):
+            if pieces is None or long and not long.isdisjoint(fresh):
                 yield token_stream(text, known, part)
-            else:
-                yield [known.encode(pieces)]
+                continue
+            for i, ids_there in zip(gap, map(known.known.__getitem__, fresh)):
+                ids[i] = ids_there
+            yield [b"".join(ids)]
 
     for text in texts:
         short = len(text) <= part and not any(t in text for t in known.vocab.added)
