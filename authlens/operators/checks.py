@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +115,43 @@ def check_fact_columns(fact: DataFrame) -> DataFrame:
     return out.select("test", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
 
 
+DECLINE_CATEGORIES = (
+    "issuer_soft_decline", "issuer_generic", "fraud_risk_block", "issuer_policy", "card_data_issue", "authentication",
+    "velocity_limit", "technical_error", "merchant_config", "data_quality_anomaly",
+)
+
+# Column tests per relation: columns never null, columns without repeats, closed vocabularies.
+DECLARED_COLUMNS: dict[str, tuple[tuple[str, ...], tuple[str, ...], dict[str, tuple[str, ...]]]] = {
+    "source": (("vendor", "psp_reference"), (), {
+        "vendor": ACCEPTED_VALUES["gateway"], "acquirer_response": ACCEPTED_VALUES["gateway_status"],
+    }),
+    "fact": (
+        ("gateway", "gateway_status", "is_approved", "amount", "currency", "amount_usd", "payment_group", "is_analysis_eligible"),
+        (), {"decline_category": DECLINE_CATEGORIES},
+    ),
+    "base": (("transaction_key", "amount_usd"), ("transaction_key",), {}),
+    "quality": (("transaction_key", "dq_issue_count"), ("transaction_key",), {}),
+    "gateway_performance": (("gateway", "auth_rate_pct"), ("gateway",), {}),
+    "decline_analysis": (("decline_reason_std",), (), {}),
+    "issue_register": (("issue_code",), ("issue_code",), {"severity": ("critical", "high", "medium")}),
+}
+
+
+def check_declared_columns(relations: dict[str, DataFrame]) -> DataFrame:
+    """Failing rows of every test in ``DECLARED_COLUMNS``; a repeated value fails with all
+    its rows.  Row tests of a relation share one scan."""
+    parts = []
+    for name, table in relations.items():
+        filled, keys, vocabularies = DECLARED_COLUMNS[name]
+        tests = [(f"{name} {c} not_null", "error", F.col(c).isNull()) for c in filled]
+        tests += [(f"{name} {c} accepted_values", "error", ~F.col(c).isin(*v)) for c, v in vocabularies.items()]
+        parts.append(row_tests(table, tests).counts)
+        for key in keys:
+            repeats = unique(table, key).agg(F.sum("n").alias("c0"))
+            parts.append(_stack(repeats, [f"{name} {key} unique"], ["error"]))
+    return reduce(DataFrame.unionByName, parts).select("test", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
+
+
 # ---------------------------------------------------------------- invariants
 
 def row_count_conserved(raw: DataFrame, fact: DataFrame) -> DataFrame:
@@ -193,6 +231,35 @@ def unmapped_avs_codes(conformed: DataFrame, maps: LookupMaps) -> DataFrame:
     return unmapped(conformed, maps.avs, "avs_response_raw", "avs_response_raw")
 
 
+def plain_text(text: Column) -> Column:
+    """A-Z and 0-9 only, a-z in capitals, anything between as one space."""
+    capitals = F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return F.trim(F.regexp_replace(capitals, "[^A-Z0-9]+", " "))
+
+
+def suggest_decline_mappings(conformed: DataFrame, maps: LookupMaps, most_broadcast: int) -> DataFrame:
+    """For each unmapped decline text, the standard reason of the most similar known text.
+
+    Texts compare by plain form and edit distance; of equally near ones the first
+    reason in order is proposed.  A text without letters and digits gets none.  Only
+    distinct unmapped texts are compared, with each distinct text of the lookup, which is
+    broadcast up to ``most_broadcast`` entries.
+    """
+    texts = unmapped_decline_reasons(conformed, maps).groupBy("decline_reason_raw").agg(
+        F.sum("unmapped_rows").alias("unmapped_rows")
+    ).withColumn("plain", plain_text(F.col("decline_reason_raw")))
+    known = maps.decline.select(
+        plain_text(F.col("raw_acquirer_response")).alias("known"), F.col("decline_reason_std").alias("reason")
+    ).where("known != ''").distinct()
+    if known.count() <= most_broadcast:
+        known = F.broadcast(known)
+    distance = F.levenshtein("plain", "known").alias("edit_distance")
+    best = F.min(F.when(F.col("known").isNotNull(), F.struct(distance, "reason"))).alias("best")
+    return texts.join(known, F.col("plain") != "", "left").groupBy("decline_reason_raw", "unmapped_rows").agg(best).select(
+        "decline_reason_raw", "unmapped_rows", "best.edit_distance", F.col("best.reason").alias("suggested_reason")
+    )
+
+
 # ---------------------------------------------------------------- monitors
 
 def missing_timestamps(conformed: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from authlens.functions.cleaning import (
     positive_integer_text,
     decimal_text,
 )
+from authlens.sources.feed import DELIVERY_COLUMNS
 
 KEY_COLUMNS = ("transaction_key", "record_hash", "record_occurrence")
 
@@ -166,9 +167,16 @@ def _by_gateway(column: str, rules: dict[str, dict[str, Column]]) -> Column:
 
 
 def conform(keyed: DataFrame, gateways: dict[str, Callable[[], dict[str, Column]]] = GATEWAYS) -> DataFrame:
-    """All known gateways conformed in one pass; other vendor values drop out."""
+    """All known gateways conformed in one pass; other vendor values drop out.
+
+    A dated export's delivery columns stay, and its times are the creation times.
+    """
     rules = {g: make() for g, make in gateways.items()}
     exprs = [F.col(k) for k in KEY_COLUMNS] + [
         _by_gateway(c, rules).alias(c) for c in CONTRACT_COLUMNS if c not in KEY_COLUMNS
     ]
-    return keyed.filter(F.col("vendor").isin(*rules)).select(*exprs)
+    rows = keyed.filter(F.col("vendor").isin(*rules)).select(*exprs, *[c for c in DELIVERY_COLUMNS if c in keyed.columns])
+    if "attempted_at" not in keyed.columns:
+        return rows
+    at = F.col("attempted_at")
+    return rows.withColumns({"created_at": at, "has_resolvable_timestamp": at.isNotNull()})

@@ -43,11 +43,15 @@ def record_hash(columns: Sequence[str] = HASHED_COLUMNS):
     return F.md5(F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in columns]))
 
 
-def _number_copies(rows: DataFrame, salt_buckets: int) -> DataFrame:
-    """``record_occurrence`` 1..n per hash, ordered by ``_rid``, hot hashes split."""
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64("_rid"), F.lit(salt_buckets)))
+def _number_copies(rows: DataFrame, salt_buckets: int, order: Sequence[str]) -> DataFrame:
+    """``record_occurrence`` 1..n per hash, hot hashes split.
+
+    Copies are numbered in ``order``, whose first column then splits a hash instead of
+    the salt; without an order any copy may come first.
+    """
+    rows = rows.withColumn("_salt", F.col(order[0]) if order else F.pmod(F.xxhash64("_rid"), F.lit(salt_buckets)))
     local = rows.withColumn(
-        "_local_no", F.row_number().over(Window.partitionBy("record_hash", "_salt").orderBy("_rid"))
+        "_local_no", F.row_number().over(Window.partitionBy("record_hash", "_salt").orderBy(*order, "_rid"))
     )
     sizes = local.groupBy("record_hash", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
@@ -61,7 +65,7 @@ def _number_copies(rows: DataFrame, salt_buckets: int) -> DataFrame:
     ).drop("_n")
     numbered = local.join(offsets, ["record_hash", "_salt"], "inner")
     numbered = numbered.withColumn("record_occurrence", (F.col("_offset") + F.col("_local_no")).cast("bigint"))
-    return numbered.drop("_salt", "_local_no", "_offset")
+    return numbered.drop("_salt", "_local_no", "_offset", *order)
 
 
 def key_rows(
@@ -70,6 +74,7 @@ def key_rows(
     salt_buckets: int = 64,
     stable_input: bool = True,
     broadcast_max_copies: int = 2_000_000,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``record_hash``, ``record_occurrence`` and ``transaction_key``.
 
@@ -80,8 +85,9 @@ def key_rows(
     and so does any recomputed task of it.  For any other input (in-memory
     rows shuffled round-robin, a random sample) pass ``stable_input=False``:
     the rows and their ids are then written once to the session's checkpoint
-    folder and every branch reads that copy.  Which copy of a hash gets which
-    number is otherwise arbitrary by design.
+    folder and every branch reads that copy.  Copies of a hash are numbered by
+    the columns in ``order`` (such as batch, then record number); without
+    them, which copy gets which number is arbitrary by design.
     """
     rows = df.withColumn("_rid", F.monotonically_increasing_id())
     if not stable_input:
@@ -96,8 +102,8 @@ def key_rows(
     if n_copies == 0:
         keyed = rows.withColumn("record_occurrence", F.lit(1).cast("bigint"))
     else:
-        copies = rows.select("_rid", "record_hash").join(repeated.select("record_hash"), "record_hash", "left_semi")
-        numbered = _number_copies(copies, salt_buckets).select(
+        copies = rows.select("_rid", "record_hash", *order).join(repeated.select("record_hash"), "record_hash", "left_semi")
+        numbered = _number_copies(copies, salt_buckets, order).select(
             "_rid", F.col("record_occurrence").alias("_occurrence")
         )
         if n_copies <= broadcast_max_copies:

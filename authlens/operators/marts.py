@@ -210,13 +210,13 @@ SPOILS: dict[str, tuple[str, str]] = {
 EXCLUDING = ("dq_exact_duplicate_row", "dq_duplicate_charge_extra", "dq_status_reason_conflict")
 
 # Share of rows from which a defect that excludes nothing has this severity.
-SEVERITIES = ((0.25, "widespread"), (0.01, "notable"), (0.0, "isolated"))
+SEVERITIES = ((0.25, "high"), (0.0, "medium"))
 
 
 def issue_register(flagged: DataFrame) -> DataFrame:
     """Data-quality defects found, worst first.
 
-    A defect that keeps rows out of the analysis base is ``excluding``; others are graded
+    A defect that keeps rows out of the analysis base is ``critical``; others are graded
     by the share of rows they touch.  Besides the row flags it lists masked card digits
     and columns that no row fills; ``detail`` names those columns, or says what the
     flag means.  Defects without rows are left out.
@@ -233,12 +233,12 @@ def issue_register(flagged: DataFrame) -> DataFrame:
         owner, spoils = SPOILS[issue]
         meaning = F.array_join("unfilled", ", ") if issue == "never_filled_columns" else F.lit(COLUMN_DEFINITIONS.get(issue))
         share = F.col(issue) / F.col("total_rows")
-        severity = F.lit("excluding") if issue in EXCLUDING else F.coalesce(*[F.when(share >= s, name) for s, name in SEVERITIES])
+        severity = F.lit("critical") if issue in EXCLUDING else F.coalesce(*[F.when(share >= s, name) for s, name in SEVERITIES])
         return F.struct(
-            F.lit(issue).alias("issue"), severity.alias("severity"), F.lit(owner).alias("owner"), F.lit(spoils).alias("spoils"),
+            F.lit(issue).alias("issue_code"), severity.alias("severity"), F.lit(owner).alias("owner"), F.lit(spoils).alias("spoils"),
             meaning.alias("detail"), F.col(issue).alias("rows_affected"), pct(F.col(issue), F.col("total_rows"), 2).alias("pct_of_rows"),
         )
 
-    order = F.array_position(F.array(F.lit("excluding"), *[F.lit(n) for _, n in SEVERITIES]), F.col("severity"))
+    order = F.array_position(F.array(F.lit("critical"), *[F.lit(n) for _, n in SEVERITIES]), F.col("severity"))
     found = rows.select(F.explode(F.array(*map(entry, SPOILS))).alias("x")).select("x.*").where("rows_affected > 0")
-    return found.orderBy(order, F.desc("rows_affected"), "issue")
+    return found.orderBy(order, F.desc("rows_affected"), "issue_code")

@@ -10,7 +10,7 @@ metrics are projected from the aggregated row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -168,8 +168,36 @@ def _combine(a: Callable[[], Column] | None, b: Callable[[], Column] | None) ->
     return both
 
 
+@dataclass(frozen=True)
+class Model:
+    """What a metric query can name.  ``extended`` adds a caller's own declarations."""
+
+    measures: Mapping[str, Measure]
+    metrics: Mapping[str, Simple | Ratio | Derived]
+    dimensions: Mapping[str, Callable[[], Column]]
+
+    def extended(
+        self, measures: Mapping[str, Measure] | None = None,
+        metrics: Mapping[str, Simple | Ratio | Derived] | None = None,
+        dimensions: Mapping[str, Callable[[], Column]] | None = None,
+    ) -> Model:
+        """A model with these declarations too; this one stays as it is.
+
+        Names that are taken stop with ``ValueError``, so no known figure changes meaning.
+        """
+        added = (measures or {}, metrics or {}, dimensions or {})
+        taken = [n for old, new in zip((self.measures, self.metrics, self.dimensions), added) for n in new if n in old]
+        if taken:
+            raise ValueError(f"already declared: {taken}")
+        return Model({**self.measures, **added[0]}, {**self.metrics, **added[1]}, {**self.dimensions, **added[2]})
+
+
+PAYMENTS = Model(MEASURES, METRICS, DIMENSIONS)
+
+
 @dataclass
 class _Plan:
+    model: Model
     aggs: dict[str, Column] = field(default_factory=dict)
     outputs: dict[str, Column] = field(default_factory=dict)
     filters: list[Column | None] = field(default_factory=list)
@@ -177,12 +205,12 @@ class _Plan:
 
 def _compile(name: str, plan: _Plan, extra: Callable[[], Column] | None = None, alias: str | None = None) -> Column:
     """Aggregates needed by metric ``name`` (with an outer filter) and its output expression."""
-    metric = METRICS[name]
+    metric = plan.model.metrics[name]
     alias = alias or name
     if isinstance(metric, Simple):
         keep = _and(metric.filter, extra)
         plan.filters.append(keep)
-        plan.aggs[alias] = MEASURES[metric.measure].over(keep).alias(alias)
+        plan.aggs[alias] = plan.model.measures[metric.measure].over(keep).alias(alias)
         return F.col(alias)
     if isinstance(metric, Ratio):
         both = _combine(metric.filter, extra)
@@ -202,13 +230,15 @@ def metric_query(
     where: Column | None = None,
     grain: str | None = None,
     time_dimension: str = "reporting_date",
+    model: Model = PAYMENTS,
 ) -> DataFrame:
     """Compute ``metrics`` grouped by ``group_by`` dimensions in one aggregation.
 
     Groups appear when at least one row passes at least one metric's filter.
-    Sums are cast to double; counts stay whole numbers.
+    Sums are cast to double; counts stay whole numbers.  Pass ``PAYMENTS.extended(...)``
+    as ``model`` to use measures, metrics and dimensions of your own.
     """
-    plan = _Plan()
+    plan = _Plan(model)
     for m in metrics:
         plan.outputs[m] = _compile(m, plan)
     df = flagged if where is None else flagged.filter(where)
@@ -217,7 +247,7 @@ def metric_query(
         for f in plan.filters[1:]:
             any_kept = any_kept | f
         df = df.filter(any_kept)
-    dims = [DIMENSIONS[d]().alias(d) for d in group_by]
+    dims = [model.dimensions[d]().alias(d) for d in group_by]
     if grain is not None:
         if grain not in TIME_GRAINS:
             raise ValueError(f"unknown grain {grain}")
@@ -229,8 +259,8 @@ def metric_query(
     out = []
     for m in metrics:
         expr = plan.outputs[m]
-        metric = METRICS[m]
-        if isinstance(metric, Simple) and MEASURES[metric.measure].agg != "sum":
+        metric = model.metrics[m]
+        if isinstance(metric, Simple) and model.measures[metric.measure].agg != "sum":
             out.append(expr.cast("bigint").alias(m))
         else:
             out.append(expr.cast("double").alias(m))

@@ -19,10 +19,11 @@ from authlens.operators.enrich import enrich
 from authlens.operators.keys import key_rows
 from authlens.operators.quality import flag_quality
 from authlens.plans.workspace import new_table_path
-from authlens.sources.feed import read_feed
+from authlens.sources.feed import DELIVERY_ORDER, read_feed
 from authlens.sources.maps import DuplicateLookupKey, LookupMaps, read_maps, require_unique_keys
 
 FEED_TABLE = "gateway_attempts"
+DELIVERY_TABLE = "attempt_deliveries"
 
 _BUILT: dict[tuple, str] = {}
 _LOCK = threading.Lock()
@@ -42,7 +43,11 @@ def load_maps(spark: SparkSession, sf_dir: str, fmt: str = "parquet") -> LookupM
 
 def enriched_rows(raw: DataFrame, maps: LookupMaps, cfg: Config, map_rows: dict[str, int] | None = None) -> DataFrame:
     """Row-level stages: keys, contract, enrichment (lazy)."""
-    return enrich(conform(key_rows(raw, salt_buckets=cfg.salt_buckets, broadcast_max_copies=cfg.broadcast_max_copies)), maps, cfg, map_rows)
+    keyed = key_rows(
+        raw, salt_buckets=cfg.salt_buckets, broadcast_max_copies=cfg.broadcast_max_copies,
+        order=[c for c in DELIVERY_ORDER if c in raw.columns],
+    )
+    return enrich(conform(keyed), maps, cfg, map_rows)
 
 
 def build_flagged(spark: SparkSession, raw: DataFrame, maps: LookupMaps, cfg: Config = DEFAULT) -> str:

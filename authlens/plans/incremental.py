@@ -40,6 +40,7 @@ from authlens.operators.quality import (
     row_flags,
 )
 from authlens.plans.workspace import path_exists, write_concurrently
+from authlens.sources.feed import DELIVERY_ORDER
 from authlens.sources.maps import LookupMaps, require_unique_keys
 
 
@@ -143,7 +144,10 @@ class IncrementalFact:
 
     def _keyed_rows(self, raw: DataFrame, prev: int | None) -> DataFrame:
         """Key the batch after the copies already stored, conform, enrich, row flags."""
-        keyed = key_rows(raw, salt_buckets=self.cfg.salt_buckets, broadcast_max_copies=self.cfg.broadcast_max_copies)
+        keyed = key_rows(
+            raw, salt_buckets=self.cfg.salt_buckets, broadcast_max_copies=self.cfg.broadcast_max_copies,
+            order=[c for c in DELIVERY_ORDER if c in raw.columns],
+        )
         if prev is not None:
             stored = self._stored_rows().select("record_hash")
             hashes = keyed.select("record_hash").distinct()
@@ -157,6 +161,20 @@ class IncrementalFact:
             ).drop("_stored")
         return row_flags(enrich(conform(keyed), self.maps, self.cfg, self._map_rows))
 
+    def merge_deliveries(self, deliveries: DataFrame, batches_at_once: int = 20) -> None:
+        """Merge the batches of a dated export that the store lacks, in order of ``batch_no``.
+
+        A backlog is merged ``batches_at_once`` batches at a time, which gives the same fact
+        as one by one.  Each step commits the numbers it holds, so a stopped run goes on
+        behind the last commit; batches must arrive in order.
+        """
+        done = max((int(b.split("-")[1]) for b in self.committed()), default=None)
+        waiting = deliveries if done is None else deliveries.where(F.col("batch_no") > done)
+        numbers = [r[0] for r in waiting.select("batch_no").distinct().orderBy("batch_no").collect()]
+        for at in range(0, len(numbers), batches_at_once):
+            first, *_, last = numbers[at : at + batches_at_once] * 2
+            self.merge(f"{first}-{last}", waiting.where(F.col("batch_no").between(first, last)))
+
     # ---------------------------------------------------------------- reading
     def _stored_rows(self) -> DataFrame:
         seqs = [s for s, _ in self._commits()]

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT
-from authlens.operators import analyses, checks, marts, metrics, retries
+from authlens.functions.rates import ratio
+from authlens.operators import analyses, checks, drivers, marts, metrics, retries, trends
 from authlens.operators.keys import key_rows
-from authlens.plans.build import analysis_base, export_attempts, flagged_attempts, load_feed, load_maps
+from authlens.plans.build import DELIVERY_TABLE, analysis_base, build_flagged, export_attempts, flagged_attempts, load_feed, load_maps
+from authlens.plans.incremental import IncrementalFact
 from authlens.plans.workspace import named_table_path, new_table_path
-from authlens.sources.feed import read_feed
+from authlens.sources.feed import read_deliveries, read_feed
 from authlens.sources.maps import LookupMaps, lookup_key_report, require_unique_keys
 
 
@@ -181,16 +183,36 @@ def enrich_creator_share(spark, sf_dir):
     return _export_columns(spark, sf_dir, "transaction_key", "amount_usd", "creator_share_usd", "reporting_date")
 
 
-# ---------------------------------------------------------------- retries, from the dated export
+# ---------------------------------------------------------------- the dated export
 
-def _dated_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Countable attempts with real times; only the decline lookup is used."""
+def _deliveries(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, LookupMaps]:
+    """The dated export, and the lookups with only the decline texts filled."""
     maps = load_maps(spark, sf_dir)
     maps = LookupMaps(maps.decline, maps.avs.limit(0), maps.issuer.limit(0))
-    deliveries = spark.read.parquet(f"{sf_dir.rstrip('/')}/attempt_deliveries.parquet")
+    return read_deliveries(spark, f"{sf_dir.rstrip('/')}/{DELIVERY_TABLE}.parquet"), maps
+
+
+def _dated_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Countable attempts with real times."""
+    deliveries, maps = _deliveries(spark, sf_dir)
     return retries.dated_attempts(deliveries, maps, DEFAULT, require_unique_keys(maps))
 
 
+def issue_trend_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows with each quality flag per delivered batch, from a store that merges the batches
+    in order and flags earlier rows again when their groups grow."""
+    deliveries, maps = _deliveries(spark, sf_dir)
+    store = IncrementalFact(spark, new_table_path(spark, "delivered_fact"), maps)
+    store.merge_deliveries(deliveries)
+    return trends.issue_trend(store.fact())
+
+
+def daily_authorisation_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily authorisation rate per gateway by real attempt date, with a seven-day rate."""
+    deliveries, maps = _deliveries(spark, sf_dir)
+    return trends.daily_authorisation_trend(analysis_base(spark.read.parquet(build_flagged(spark, deliveries, maps))))
+
+
 def retry_recovery(spark, sf_dir):
     return retries.retry_recovery(_dated_attempts(spark, sf_dir))
 
@@ -296,6 +318,12 @@ def gateway_failover_gain(spark, sf_dir):
     return analyses.gateway_failover_gain(_base(spark, sf_dir), DEFAULT.market_min_attempts)
 
 
+def adjusted_approval_drivers(spark, sf_dir):
+    """Odds of approval per gateway, payment group, address check, bank type and size, each
+    with the others held equal."""
+    return drivers.adjusted_approval_drivers(_base(spark, sf_dir))
+
+
 def like_for_like_routing(spark, sf_dir):
     return analyses.like_for_like_routing(_base(spark, sf_dir), DEFAULT)
 
@@ -385,6 +413,28 @@ def metric_query_by_dimension(spark, sf_dir):
     )
 
 
+def user_defined_metrics(spark, sf_dir):
+    """Metrics declared for one report beside the layer's own, per gateway and currency."""
+    def us_bins():
+        return F.when(F.col("is_approved") & (F.col("fan_country") == "US"), F.col("card_bin"))
+
+    model = metrics.PAYMENTS.extended(
+        measures={
+            "failures": metrics.Measure("count", lambda: F.when(F.col("gateway_status") == "Failed", 1)),
+            "us_approved_bins": metrics.Measure("count_distinct", us_bins),
+        },
+        metrics={
+            "failed_payments": metrics.Simple("failures", metrics.payment_base),
+            "failure_rate": metrics.Ratio("failed_payments", "payment_attempts"),
+            "us_approved_bins": metrics.Simple("us_approved_bins", metrics.payment_base),
+            "attempts_per_paying_fan": metrics.Derived(("payment_attempts", "paying_fans"), ratio),
+        },
+        dimensions={"currency": lambda: F.col("currency")},
+    )
+    names = ["payment_attempts", "failure_rate", "us_approved_bins", "attempts_per_paying_fan"]
+    return metrics.metric_query(_flagged(spark, sf_dir), names, ["gateway", "currency"], model=model)
+
+
 def metric_rates_by_payment_group(spark, sf_dir):
     return metrics.metric_query(
         _flagged(spark, sf_dir),
@@ -408,6 +458,21 @@ def check_unmapped_decline_reasons(spark, sf_dir):
     return checks.unmapped_decline_reasons(_flagged(spark, sf_dir), load_maps(spark, sf_dir))
 
 
+def suggest_decline_mappings(spark, sf_dir):
+    """Standard reasons proposed for decline texts that the lookup misses."""
+    return checks.suggest_decline_mappings(export_attempts(spark, sf_dir), load_maps(spark, sf_dir), DEFAULT.broadcast_max_rows)
+
+
+def check_declared_columns(spark, sf_dir):
+    """Failing rows per column test of the raw export and of what is published from it."""
+    flagged, base = _flagged(spark, sf_dir), _base(spark, sf_dir)
+    return checks.check_declared_columns({
+        "source": load_feed(spark, sf_dir), "fact": marts.fact_attempts(flagged), "base": base,
+        "quality": marts.quality_table(flagged), "gateway_performance": marts.gateway_performance(base),
+        "decline_analysis": marts.decline_analysis(base), "issue_register": marts.issue_register(flagged),
+    })
+
+
 def check_unmapped_avs_codes(spark, sf_dir):
     return checks.unmapped_avs_codes(_flagged(spark, sf_dir), load_maps(spark, sf_dir))
 

@@ -26,6 +26,13 @@ RAW_COLUMNS: tuple[str, ...] = (
 RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in RAW_COLUMNS])
 
 
+# What a dated export, delivered in batches, has beside the raw columns.
+DELIVERY_SCHEMA = "delivery_id long, batch_no long, arrived_at timestamp, attempted_at timestamp"
+DELIVERY_COLUMNS = ("delivery_id", "batch_no", "arrived_at", "attempted_at")
+# Later deliveries are the copies of earlier ones.
+DELIVERY_ORDER = ("batch_no", "delivery_id")
+
+
 class SchemaMismatch(ValueError):
     """The export's column names differ from the declared 38."""
 
@@ -96,3 +103,10 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     df = spark.read.format(fmt).load(path)
     validate_columns(df.columns)
     return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dated export from Parquet: delivery columns, then the raw columns as text."""
+    df = spark.read.parquet(path)
+    validate_columns(df.columns, DELIVERY_COLUMNS + RAW_COLUMNS)
+    return df.select(*DELIVERY_COLUMNS, *[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])

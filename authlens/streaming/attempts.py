@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from authlens.config import DEFAULT, Config
+from authlens.functions.rates import ratio
 from authlens.operators.conform import conform
 from authlens.operators.enrich import amount_usd
 from authlens.operators.keys import record_hash
@@ -33,9 +35,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def raw_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    schema: StructType = RAW_SCHEMA,
+) -> DataFrame:
     """New Parquet files in ``folder`` matching ``glob``, read as raw text rows."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder).withColumn("_source_file", F.col("_metadata.file_path"))
@@ -142,6 +147,24 @@ def approved_charge_counts(raw: DataFrame) -> DataFrame:
     ).filter(F.col("approvals") >= 2)
 
 
+def in_time(hours: int = 72) -> Column:
+    """Whether a delivered row has a time and arrived at most ``hours`` after it."""
+    return F.coalesce(F.col("arrived_at") <= F.col("attempted_at") + F.make_dt_interval(hours=F.lit(hours)), F.lit(False))
+
+
+def hourly_approvals(deliveries: DataFrame) -> DataFrame:
+    """Running counts per gateway and UTC hour of the attempt (update mode).
+
+    Each row says itself whether it is in time, so no watermark is needed that would also
+    drop rows read out of order.  State is one entry per gateway and hour.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("attempted_at") / 3600) * 3600)
+    return conformed_stream(deliveries.where(in_time())).groupBy("gateway", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("is_approved").alias("approvals"),
+        F.count_if(F.col("gateway_status") == "Failed").alias("failures"),
+    )
+
+
 # ---------------------------------------------------------------- reading sinks
 
 def latest(sink_rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -172,6 +195,11 @@ def final_gateway_counts(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def final_hourly_approvals(spark: SparkSession, sink: str) -> DataFrame:
+    rows = latest(read_sink(spark, sink), ["gateway", "hour_start"], ["attempts", "approvals", "failures"])
+    return rows.withColumn("approval_rate", ratio(F.col("approvals"), F.col("attempts")))
+
+
 def final_charge_alerts(spark: SparkSession, sink: str) -> DataFrame:
     keys = ["gateway", "fan_email_token", "card_bin", "amount"]
     rows = read_sink(spark, sink)

@@ -9,21 +9,23 @@ landing folder with ``start_continuous``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from authlens.plans.build import FEED_TABLE
+from authlens.plans.build import DELIVERY_TABLE, FEED_TABLE
 from authlens.plans.workspace import is_folder, new_table_path
+from authlens.sources.feed import DELIVERY_SCHEMA, RAW_SCHEMA
 from authlens.streaming import attempts as st
 
 # Bounds what one micro-batch reads, however long the backlog.
 FILES_PER_BATCH = 1_000
 
 
-def _source(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The export as a stream of files, be it one file or a folder of part files."""
-    folder, table = sf_dir.rstrip("/"), f"{FEED_TABLE}.parquet"
+def _source(spark: SparkSession, sf_dir: str, name: str = FEED_TABLE, schema: StructType = RAW_SCHEMA) -> DataFrame:
+    """An export as a stream of files, be it one file or a folder of part files."""
+    folder, table = sf_dir.rstrip("/"), f"{name}.parquet"
     if is_folder(spark, f"{folder}/{table}"):
-        return st.raw_stream(spark, f"{folder}/{table}", max_files_per_trigger=FILES_PER_BATCH)
-    return st.raw_stream(spark, folder, table)
+        return st.raw_stream(spark, f"{folder}/{table}", max_files_per_trigger=FILES_PER_BATCH, schema=schema)
+    return st.raw_stream(spark, folder, table, schema=schema)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -57,3 +59,16 @@ def stream_duplicate_charge_alerts(spark: SparkSession, sf_dir: str) -> DataFram
     sink, checkpoint = _folders(spark, "stream_charge_alerts")
     st.run_to_end(st.approved_charge_counts(_source(spark, sf_dir)), sink, checkpoint, "update")
     return st.final_charge_alerts(spark, sink)
+
+
+def stream_hourly_approvals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approvals per gateway and hour; undated rows and those too late go to a table of
+    their own, ``left_out`` beside the counts."""
+    st.use_rocksdb_state(spark)
+    schema = StructType.fromDDL(DELIVERY_SCHEMA)
+    schema = StructType(schema.fields + RAW_SCHEMA.fields)
+    root = new_table_path(spark, "stream_hourly_approvals")
+    rows = _source(spark, sf_dir, DELIVERY_TABLE, schema)
+    st.run_to_end(rows.where(~st.in_time()), f"{root}/left_out", f"{root}/left_out_checkpoint", "append")
+    st.run_to_end(st.hourly_approvals(rows), f"{root}/table", f"{root}/checkpoint", "update")
+    return st.final_hourly_approvals(spark, f"{root}/table")

@@ -51,7 +51,8 @@ def scratch() -> str:
 def odd_feed_dir(odd_dir, sf001) -> str:
     """The odd export with the (unique) sf0.01 lookups beside it."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    os.symlink(f"{odd_dir}/gateway_attempts.parquet", f"{folder}/gateway_attempts.parquet")
+    for t in ("gateway_attempts", "attempt_deliveries"):
+        os.symlink(f"{odd_dir}/{t}.parquet", f"{folder}/{t}.parquet")
     for t in ("decline_codes", "avs_codes", "issuer_segments"):
         os.symlink(f"{sf001}/{t}.parquet", f"{folder}/{t}.parquet")
     return folder

@@ -8,8 +8,9 @@ import pytest
 
 from authlens.plans import jobs, publish
 from authlens.plans import sql as reference_sql
+from authlens.streaming import jobs as streams
 
-TABLES = ("gateway_attempts", "decline_codes", "avs_codes", "issuer_segments")
+TABLES = ("gateway_attempts", "attempt_deliveries", "decline_codes", "avs_codes", "issuer_segments")
 
 # Jobs whose results depend on which copy of a repeated row gets which key,
 # where copies may differ outside the hashed columns: compared without the key.
@@ -24,7 +25,7 @@ APPROXIMATE = {"approx_paying_fans"}
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(publish, name)
+    return next(getattr(m, name) for m in (jobs, publish, streams) if hasattr(m, name))
 
 
 def _norm(v):

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from authlens.operators import checks
 from authlens.plans.publish import run_data_tests
+from authlens.sources.maps import LookupMaps
 
 # Made-up rows for the test: null keys, a key repeated only outside the
 # subset, a key repeated inside it, one hot key and odd gateway values.
@@ -68,3 +69,27 @@ def test_report_on_odd_rows_keeps_keys_unique(spark, odd_feed_dir):
     for name in ("fact transaction_key unique", "quality transaction_key unique", "base transaction_key unique",
                  "fact transaction_key not_null", "row count conserved", "payments reconcile"):
         assert by_name[name]["failing_rows"] == 0, name
+
+
+def test_declared_columns_count_every_failing_row(spark):
+    schema = "issue_code string, severity string"
+    # Made-up register with a repeated code, a missing one and a severity of its own.
+    rows = [("a", "high"), ("a", "high"), (None, "critical"), ("b", "odd"), ("c", None)]
+    report = checks.check_declared_columns({"issue_register": spark.createDataFrame(rows, schema)}).collect()
+    assert {r.test: (r.failing_rows, r.passed) for r in report} == {
+        "issue_register issue_code not_null": (1, False),
+        "issue_register issue_code unique": (2, False),
+        "issue_register severity accepted_values": (1, False),
+    }
+
+
+def test_suggestions_ignore_case_and_punctuation(spark):
+    known = spark.createDataFrame(
+        [("Do not honour", "b"), ("DO NOT HONOUR!", "a"), ("Stolen card", "c"), ("--", "d")],
+        "raw_acquirer_response string, decline_reason_std string",
+    )
+    seen = spark.createDataFrame([("x", "do-not honour"), ("y", "do-not honour"), ("x", "stolen cards"), ("x", "?"), ("x", "--")],
+                                 "gateway string, decline_reason_raw string")
+    for most_broadcast in (10, 0):
+        out = checks.suggest_decline_mappings(seen, LookupMaps(known, None, None), most_broadcast).collect()
+        assert {tuple(r) for r in out} == {("do-not honour", 2, 0, "a"), ("stolen cards", 1, 1, "c"), ("?", 1, None, None)}

@@ -81,8 +81,8 @@ def test_issue_register_lists_excluding_defects_first(spark, sf0001):
     flagged = build.flagged_attempts(spark, sf0001)
     rows = marts.issue_register(flagged).collect()
     severities = [r.severity for r in rows]
-    assert severities == sorted(severities, key=["excluding", "widespread", "notable", "isolated"].index)
-    counts = {r.issue: r.rows_affected for r in rows}
+    assert severities == sorted(severities, key=["critical", "high", "medium"].index)
+    counts = {r.issue_code: r.rows_affected for r in rows}
     assert counts["dq_missing_avs"] == flagged.where("dq_missing_avs").count()
     assert next(r.detail for r in rows if r.issue == "never_filled_columns") == "created_at"
 
