@@ -84,7 +84,7 @@ def test_issue_register_lists_excluding_defects_first(spark, sf0001):
     assert severities == sorted(severities, key=["critical", "high", "medium"].index)
     counts = {r.issue_code: r.rows_affected for r in rows}
     assert counts["dq_missing_avs"] == flagged.where("dq_missing_avs").count()
-    assert next(r.detail for r in rows if r.issue == "never_filled_columns") == "created_at"
+    assert next(r.detail for r in rows if r.issue_code == "never_filled_columns") == "created_at"
 
 
 # Made-up attempts: (gateway, approved, retryable) and how many of each.
