@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from authlens.llm import language, line_dedup, packing, secret_scan, simhash
 from authlens.llm.queries import vocabulary_file
+from authlens.llm.tables import stored
 from authlens.plans.workspace import new_table_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or in no language that labelled documents have; fill
     in missing languages."""
-    found = docs.withColumn("found", language.identify(docs, language.train(docs, F.lit(True))))
-    kept = found.where(~F.col("found.fits_none"))
-    return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(docs.columns)
+    found = language.identify(docs, language.train(docs, F.lit(True)))
+    kept = docs.select(F.struct("*").alias("doc"), found.alias("found")).where(~F.col("found.fits_none"))
+    lang = F.coalesce("doc.lang", "found.lang_pred").alias("lang")
+    return kept.select(*[lang if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,9 +28,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, most=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows with one id, or all without, one stays; a row with an id goes before one without.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    place = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row").alias("doc_id")
+    groups = simhash.near_duplicates(rows.select(place, "doc.text"), shingle=3, most=2)
+    gone = groups.where("doc_id != component_id").select("doc_id.row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
