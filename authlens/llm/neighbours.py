@@ -62,9 +62,26 @@ def usable_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame
     )
 
 
-def _axes(tables: int, probes: int, width: int, longest: dict[int, float] | None) -> Column:
+def further_axes(unit: np.ndarray, probes: int, filled: np.ndarray, least: int) -> list[np.ndarray]:
+    """The axes of the first table that follow each row's ``probes`` nearest, up to where
+    all of them hold ``least`` vectors, or all there are; ``filled``: vectors by axis."""
+    near = nearest_axes(unit, 1, probes)[:, 0]
+    least = min(least, filled.sum())
+    more = [near[0, :0]] * len(unit)
+    short = np.flatnonzero(filled[near].sum(1) < least)
+    if len(short):
+        for i, order in zip(short, nearest_axes(unit[short], 1, 2 * unit.shape[1])[:, 0]):
+            more[i] = order[probes : np.searchsorted(filled[order].cumsum(), least) + 1]
+    return more
+
+
+def _axes(
+    tables: int, probes: int, width: int, longest: dict[int, float] | None,
+    filled: dict[int, np.ndarray] | None = None, least: int = 0,
+) -> Column:
     """Nearest axes as an array of tables times probes; ``longest``: the largest norm of
-    each band, by which its vectors are scaled; None for queries."""
+    each band, by which its vectors are scaled; None for queries.  With ``filled``, the
+    vectors of each band by axis of the first table, that table's further axes follow."""
 
     def of(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for vectors, norms, bands in parts:
@@ -78,7 +95,11 @@ def _axes(tables: int, probes: int, width: int, longest: dict[int, float] | None
             unit[:, : x.shape[1]] = x
             if longest is not None and width > x.shape[1]:
                 unit[:, x.shape[1]] = np.sqrt(np.maximum(0, 1 - (x * x).sum(1)))
-            yield pd.Series(list(nearest_axes(unit, tables, probes).reshape(len(x), -1).astype(np.int32)))
+            axes = list(nearest_axes(unit, tables, probes).reshape(len(x), -1).astype(np.int32))
+            for band, at in bands.groupby(bands.to_numpy()).indices.items() if filled else ():
+                for i, more in zip(at, further_axes(unit[at], probes, filled[band], least)):
+                    axes[i] = np.concatenate([axes[i], more.astype(np.int32)])
+            yield pd.Series(axes)
 
     return F.pandas_udf(of, "array<int>")("embedding", "norm", "band")
 
@@ -107,7 +128,7 @@ def best_of_block(k: int, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataF
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6, probes: int = 24,
+    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6, probes: int = 32,
     vec_id: str = "vec_id", embedding: str = "embedding", block: int = BLOCK,
 ) -> DataFrame:
     """The k rows with the largest inner product found for each query row.
@@ -118,6 +139,10 @@ def nearest(
     blocks of rows and queries.  Norms may differ: rows are hashed in bands of norms
     within a factor of two, each extended by a component that makes its vectors equally
     long, so that the nearest direction is the largest product.
+
+    ``probes`` is for up to 64 dimensions and grows with them, as the same number of axes
+    covers less of a wider space.  A query whose axes hold too few vectors goes on to the
+    next ones, so it finds k rows wherever there are as many.
     """
     rows = usable_vectors(vectors.where(F.col(vec_id).isNotNull()), vec_id, embedding)
     rows = rows.withColumn("band", F.floor(F.log2("norm") + 0.5).cast("int"))
@@ -126,13 +151,20 @@ def nearest(
     longest = {b["band"]: b["high"] for b in bands}
     width = max((b["n"] for b in bands), default=1) + any(b["low"] < 0.99 * b["high"] for b in bands)
     width = 1 << ceil(log2(width)) if width > 1 else 2
-    probes = min(probes, 2 * width)
+    probes = min(probes * max(1, width // 64), 2 * width)
+
+    # Bands times axes rows, whatever the input.
+    filled = {band: np.zeros(2 * width, int) for band in longest}
+    first = rows.select("band", _axes(1, 1, width, longest)[0].alias("axis"))
+    for b in first.groupBy("band", "axis").agg(F.count("*").alias("n")).collect():
+        filled[b["band"]][b["axis"]] = b["n"]
 
     hashed = rows.withColumn("axes", _axes(tables, 1, width, longest)).select("vec_id", "embedding", "band", F.posexplode("axes").alias("table", "axis"))
-    asked = rows.where(is_query).withColumn("axes", _axes(tables, probes, width, None)).select(
-        "vec_id", "embedding", F.explode(F.array(*map(F.lit, sorted(longest)))).alias("band") if longest else F.lit(0).alias("band"), "axes"
-    ).select("vec_id", "embedding", "band", F.posexplode("axes").alias("place", "axis"))
-    asked = asked.withColumn("table", F.floor(F.col("place") / probes).cast("int")).drop("place")
+    asked = rows.where(is_query).select(
+        "vec_id", "embedding", "norm", F.explode(F.array(*map(F.lit, sorted(longest)))).alias("band") if longest else F.lit(0).alias("band")
+    ).withColumn("axes", _axes(tables, probes, width, None, filled, k + 1)).select("vec_id", "embedding", "band", F.posexplode("axes").alias("place", "axis"))
+    # Further axes stand last and belong to the first table.
+    asked = asked.withColumn("table", (F.floor(F.col("place") / probes) * (F.col("place") < tables * probes).cast("int")).cast("int")).drop("place")
     asked = asked.toDF(*asked.columns)  # columns of its own, so that both sides can be told apart
 
     bucket = ["band", "table", "axis"]

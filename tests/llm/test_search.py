@@ -31,6 +31,27 @@ def test_recall_against_brute_force_with_unequal_lengths(spark):
     assert hits / (10 * len(found)) >= 0.9
 
 
+def test_recall_of_many_dimensions_with_unequal_lengths(spark):
+    rng = np.random.default_rng(3)
+    for width, least in ((64, 0.5), (200, 0.9)):
+        x = rng.normal(size=(2000, width))
+        x *= (rng.uniform(least, 1 / least, 2000) / np.linalg.norm(x, axis=1))[:, None]
+        found = _near(neighbours.nearest(_frame(spark, x), F.col("vec_id") % 40 == 0).collect())
+        hits = 0
+        for q in range(0, 2000, 40):
+            scores = x @ x[q]
+            scores[q] = -np.inf
+            hits += len(set(np.argsort(-scores)[:20].tolist()) & set(found[q]))
+        assert hits / (20 * 50) >= 0.93, width
+
+
+def test_every_query_finds_as_many_rows_as_there_are(spark):
+    x = np.random.default_rng(4).normal(size=(21, 64))
+    x[:5] *= 9
+    found = _near(neighbours.nearest(_frame(spark, x), F.col("vec_id") % 2 == 0, k=20).collect())
+    assert {q: len(ids) for q, ids in found.items()} == dict.fromkeys(range(0, 21, 2), 20)
+
+
 def test_equal_vectors_rank_by_id_and_unusable_ones_take_no_part(spark):
     vectors = [[1, 0, 0]] * 30 + [None, [0, 0, 0], [float("nan"), 1, 1], [None, 1, 1], [float("inf"), 0, 0], [1, 2], []]
     found = neighbours.nearest(_frame(spark, vectors), F.col("vec_id") % 10 == 0, k=5, block=8)
