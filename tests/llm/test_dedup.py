@@ -80,8 +80,19 @@ def test_repeated_passages_go_and_clean_text_stays(spark):
     assert rows[0].text == texts[0] and rows[0].removed_chunks == 0
     for d in range(1, 5):
         assert own[d] in rows[d].text and f"end of {d}" in rows[d].text and LONG_LINE not in rows[d].text
-        # Only the passage's edges, which share a chunk with their surroundings, may stay.
-        assert sum(line in rows[d].text for line in PASSAGE.split("\n")) <= 4
+        assert not any(line in rows[d].text for line in PASSAGE.split("\n"))
+
+
+def test_short_and_long_lines_of_repeated_passages_go_whole(spark):
+    texts, wanted = [], []
+    for n, words in [(6, 10), (7, 8), (4, 15), (20, 3), (2, 30)] * 6:
+        i = len(texts)
+        passage = "\n".join(" ".join(f"p{i}l{line}w{w}" for w in range(words)) for line in range(n))
+        texts += [f"start {i}\n{passage}\nend {i}", f"other start {i}\n\n{passage}\nother end {i}"]
+        wanted += [texts[-2], f"other start {i}\n\nother end {i}"]
+    rows = line_dedup.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == wanted
+    assert [r.removed_chunks for r in rows] == [0, 1] * 30
 
 
 def test_line_dedup_of_odd_rows(spark):
