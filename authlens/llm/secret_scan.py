@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -152,8 +153,12 @@ class Network:
 
 
 def labelled_findings(docs: DataFrame, text: str, sample_docs: int, most: int) -> pd.DataFrame:
-    """Windows of candidates in about ``sample_docs`` documents, ``most`` at most, labelled
-    by whether a pattern finds them too."""
+    """Different windows of candidates in about ``sample_docs`` documents, labelled by
+    whether a pattern finds them too.
+
+    Half of ``most`` at most are secrets, and as many others.  They are chosen by their
+    hash, so that neither the order of the documents nor one long text decides.
+    """
     total = max(1, docs.count())
     chosen = docs.select(F.coalesce(docs[text], F.lit("")).alias("text")).where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1, sample_docs / total) * (1 << 30))
@@ -168,13 +173,15 @@ def labelled_findings(docs: DataFrame, text: str, sample_docs: int, most: int) -
                     rows += [(window(t, a, b).tobytes(), any(s < b and a < e for s, _, e in known)) for a, b in runs]
             yield pd.DataFrame(rows, columns=["codes", "secret"])
 
-    return chosen.mapInPandas(run, "codes binary, secret boolean").limit(most).toPandas()
+    windows = chosen.mapInPandas(run, "codes binary, secret boolean").groupBy("codes").agg(F.max("secret").alias("secret"))
+    place = F.row_number().over(Window.partitionBy("secret").orderBy(F.xxhash64("codes"), "codes"))
+    return windows.withColumn("place", place).where(F.col("place") <= most // 2).drop("place").toPandas()
 
 
 def train(docs: DataFrame, text: str = "text", recall: float = 0.95, sample_docs: int = 20_000, most: int = 8_000, least: int = 20) -> Network | None:
     """A network trained on findings in a bounded sample; None if there are fewer than
     ``least`` secrets or other candidates to learn from, in which case patterns alone count."""
-    rows = labelled_findings(docs, text, sample_docs, most).drop_duplicates("codes").sort_values("codes")
+    rows = labelled_findings(docs, text, sample_docs, most).sort_values("codes")
     labels = rows["secret"].to_numpy(float)
     if min((labels == 1).sum(), (labels == 0).sum()) < least:
         return None

@@ -81,6 +81,14 @@ def test_network_recalls_held_out_secrets_and_leaves_the_rest(spark):
     assert sum(bool(s) for s in secret_scan.find_spans(plain, network)) <= 2
 
 
+def test_sample_holds_secrets_that_stand_behind_many_links(spark):
+    # Made-up links and tokens.
+    links = [" ".join(f"https://host{i}.example.com/page{j}" for j in range(50)) for i in range(40)]
+    tokens = [f"token = {i:04d}abcdefghijkl" for i in range(40)]
+    found = secret_scan.labelled_findings(documents(spark, links + tokens), "text", 20_000, 100)
+    assert found["secret"].value_counts().to_dict() == {False: 50, True: 40}
+
+
 def test_secrets_of_odd_rows(spark):
     docs = documents(spark, [*ODD_TEXTS, "a password=abcdefgh b"])
     assert secret_scan.train(docs) is None and secret_scan.train(docs.limit(0)) is None
