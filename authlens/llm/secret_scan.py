@@ -138,7 +138,8 @@ class Network:
 
         The highest that recalls the wanted share of the secrets among these lets the
         fewest other candidates through; so do all down to the next of those, and the
-        middle between the two (in log odds) leaves room on both sides.
+        middle between the two (in log odds) leaves room on both sides.  Where secrets are
+        rare it may lie far below one half.
         """
         x, y = self.logits(codes), (labels * len(labels) + 1) / (len(labels) + 2)
         for _ in range(300):
@@ -148,8 +149,9 @@ class Network:
         found, others = (np.sort(self.probability(codes[labels == side])) for side in (1, 0))
         highest = found[int((1 - recall) * len(found))]
         below = others[others < highest]
-        odds = [np.log(p / (1 - p)) for p in (highest, below[-1] if len(below) else 0.5)]
-        self.threshold = max(0.5, float(1 / (1 + np.exp(-np.mean(odds)))))
+        odds = [np.log(p / (1 - p)) for p in (highest, below[-1] if len(below) else highest)]
+        # Rounding must not lift it over the score that it has to let through.
+        self.threshold = min(float(highest), float(1 / (1 + np.exp(-np.mean(odds)))))
 
 
 def labelled_findings(docs: DataFrame, text: str, sample_docs: int, most: int) -> pd.DataFrame:

@@ -81,6 +81,14 @@ def test_network_recalls_held_out_secrets_and_leaves_the_rest(spark):
     assert sum(bool(s) for s in secret_scan.find_spans(plain, network)) <= 2
 
 
+def test_wanted_recall_holds_where_secrets_are_few():
+    rng = np.random.default_rng(9)
+    codes, labels = rng.integers(0, 256, (1000, secret_scan.WIDTH), np.uint8), np.arange(1000) % 50 == 0
+    network = secret_scan.Network.new()
+    network.calibrate(codes, labels.astype(float), 0.95)
+    assert (network.probability(codes[labels]) >= network.threshold).mean() >= 0.95
+
+
 def test_sample_holds_secrets_that_stand_behind_many_links(spark):
     # Made-up links and tokens.
     links = [" ".join(f"https://host{i}.example.com/page{j}" for j in range(50)) for i in range(40)]
