@@ -21,8 +21,10 @@ IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def _record_id(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+def _record_id(page_id: Column, *part: Column) -> Column:
+    """A page's record id, or that of a later part; pages without an id share ``none``."""
+    name = F.coalesce(page_id.cast("string"), F.lit("none"))
+    return F.concat(F.lit("<urn:page:"), F.concat_ws(":", name, *part), F.lit(">"))
 
 
 def _header(name: str, value: Column) -> Column:
@@ -45,7 +47,7 @@ def share_payloads(pages: DataFrame, least: int = 1000) -> DataFrame:
         sized.where(F.col("payload_bytes") >= least).groupBy("content")
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    other = F.when(F.col("kept") != F.col("page_id"), F.col("kept"))
+    other = F.when(~F.col("kept").eqNullSafe(F.col("page_id")), F.col("kept"))
     return sized.join(repeated, "content", "left").withColumn("refers_to", other).drop("content", "kept")
 
 
@@ -62,7 +64,7 @@ def archive_records(shared: DataFrame, date: str, chunk: int = CHUNK) -> DataFra
         "",
         F.lit(f"WARC/1.1{CRLF}"),
         _header("WARC-Type", F.when(~first, "continuation").when(stored, "response").otherwise("revisit")),
-        _header("WARC-Record-ID", F.when(first, record_id).otherwise(F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(":"), F.col("no").cast("string"), F.lit(">")))),
+        _header("WARC-Record-ID", F.when(first, record_id).otherwise(_record_id(F.col("page_id"), F.col("no").cast("string")))),
         _header("WARC-Date", F.lit(date)),
         _header("WARC-Target-URI", F.when(first, F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20"))),
         _header("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("sha1")))),
@@ -84,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, least: int = 1000,
 
     ``pages`` has ``page_id``, ``url`` and ``html``; a null html is an empty payload, a null
     url gives no target line, other columns are ignored.  Repeated rows are records of
-    their own.  An id must not be null.
+    their own.  A page without an id is read back without one; no other refers to it.
     """
     columns = pages.select(
         pages["page_id"], pages["url"], F.coalesce(pages["html"], F.lit("")).cast("binary").alias("payload")
@@ -172,7 +174,7 @@ def read_chunks(spark: SparkSession, folder: str, content: bool = True) -> DataF
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Size, digest, record type and revisited page of each page in the archives."""
-    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     return read_chunks(spark, folder, content=False).where("is_last").select(
         page("record_id").alias("page_id"), "payload_bytes", F.col("sha1").alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"),

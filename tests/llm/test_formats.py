@@ -63,6 +63,15 @@ def test_archives_round_trip(spark, scratch):
         assert c.sha1 == hashlib.sha1(b"".join(x.bytes for x in chunks[: n + 1])).hexdigest()
 
 
+def test_pages_without_an_id_are_archived(spark, scratch):
+    html = ["a" * 2500, "b" * 2500, "b" * 2500, "c" * 2500, "c" * 2500, "d"]
+    pages = spark.createDataFrame(list(zip([None, None, 1, None, None, 2], html)), "page_id long, html string").selectExpr("*", "'http://a.example' AS url")
+    warc.write_archives(pages, f"{scratch}/w", "2026-01-01T00:00:00Z", chunk=1000)
+    found = [(r.page_id, r.payload_digest, r.refers_to) for r in warc.archived_pages(spark, f"{scratch}/w").collect()]
+    wanted = zip([None, None, 1, None, None, 2], (hashlib.sha1(h.encode()).hexdigest() for h in html), [None, 1, None, None, None, None])
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
 def test_archives_of_no_pages(spark, scratch):
     warc.write_archives(spark.createDataFrame([], PAGES), f"{scratch}/w", "2026-01-01T00:00:00Z")
     assert warc.archived_pages(spark, f"{scratch}/w").count() == 0
