@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import bpe, codes, language, line_dedup, neighbours, packing, secret_scan, simhash, warc
+from authlens.llm import bpe, codes, language, line_dedup, neighbours, packing, personal_data, secret_scan, simhash, warc
 from authlens.plans.workspace import new_table_path
 
 
@@ -70,3 +70,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = language.identify(docs, language.train(docs, ~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the patterns' spans, all spans."""
+    return personal_data.span_digests(_table(spark, folder, "documents"))
