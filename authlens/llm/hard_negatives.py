@@ -115,12 +115,12 @@ def hard_negatives(
     """For each anchor and each of its best matches, the rows of other labels that score
     from ``least`` to ``most`` percent of the match, best first.
 
-    ``vectors`` has ``vec_id, label, embedding``; ``is_anchor`` is a condition on ``vec_id``.  Returns ``anchor_id, positive_id,
-    rank, negative_id, positive_score, negative_score``.  An anchor's matches are the
-    ``positives`` other rows of its label that score highest; ties go to the smaller id.  Rows
-    that can't be compared take no part (see ``whole_vectors``); scores must fit 64 bits.  Ids
-    should be unique: of anchors that share one, one is taken.  Matches without a row in
-    reach, such as those with a negative score, return nothing.
+    ``vectors`` has ``vec_id, label, embedding``; ``is_anchor`` is a condition on ``vec_id``.
+    Returns ``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``.  An
+    anchor's matches are the ``positives`` other rows of its label that score highest; ties go
+    to the smaller id.  Rows that can't be compared take no part (see ``whole_vectors``);
+    scores must fit 64 bits.  Ids should be unique: of anchors that share one, one is taken.
+    Matches without a row in reach, such as those with a negative score, return nothing.
     """
     rows = stored(whole_vectors(vectors), "whole_vectors")
     anchors = rows.where(is_anchor).groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("x")).select("vec_id", "x.*")

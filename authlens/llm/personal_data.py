@@ -23,9 +23,9 @@ from authlens.llm.tables import stored
 # Possessive repeats and look-behinds keep each pattern linear in the length of the text.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     # The longest run of digits, each after one space or hyphen at most, with 13 to 19 of them.
-    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
+    "card": r"[0-9](?<![0-9][0-9])(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WORD = r"[\p{L}\p{N}]+"
@@ -70,6 +70,10 @@ def matches(text: str, pattern: str, reach: int = 0) -> str:
     return let("found", f"regexp_extract_all({text}, r'{pattern}', 0)", f"if(size(found) > 0, {placed}, null)")
 
 
+# Plain text that every match of a kind holds: texts without it need no search.
+HOLDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+
+
 # Whether a match is one: numbers must have the right size or sum.
 DIGITS = "regexp_replace(m.value, '[^0-9]', '')"
 VALID = {
@@ -87,6 +91,7 @@ def entities(text: str) -> Column:
     def of(kind: str) -> str:
         value = "lower(m.value)" if kind == "email" else "regexp_replace(m.value, '[^0-9.]', '')"
         valid = f"filter({matches(text, PATTERNS[kind], REACH)}, m -> {VALID[kind]})"
+        valid = f"if(contains({text}, '{HOLDS[kind]}'), {valid}, null)"
         return f"transform({valid}, m -> struct('{kind}' AS kind, m.start, m.end, {value} AS value, m.near))"
 
     none = "cast(array() AS array<struct<kind:string,start:int,end:int,value:string,near:string>>)"
@@ -156,9 +161,12 @@ def find(
     n_words = words.count()
     if n_words <= broadcast_rows:
         words = F.broadcast(words)
+    # Only the texts that hold such a word are cut into places.
+    holding = texts.select("row", F.explode(_words(F.col("text"))).alias("word")).join(words, "word", "left_semi").select("row").distinct()
     hits = (
-        texts.select("row", "entities", F.explode(F.expr(matches("text", WORD))).alias("m")).withColumn("word", F.lower("m.value"))
-        .join(words, "word").where(~F.exists("entities", lambda e: (e["start"] < F.col("m.end")) & (F.col("m.start") < e["end"])))
+        texts.join(holding, "row", "left_semi").select("row", "entities", F.explode(F.expr(matches("text", WORD))).alias("m"))
+        .withColumn("word", F.lower("m.value")).join(words, "word")
+        .where(~F.exists("entities", lambda e: (e["start"] < F.col("m.end")) & (F.col("m.start") < e["end"])))
     )
     term = F.struct("m.start", "m.end", "word", "disclosure")
     terms = hits.groupBy("row").agg(F.array_sort(F.collect_list(term)).alias("terms"))

@@ -265,9 +265,9 @@ def shared_prefixes(
     """One row per distinct beginning of a conversation, from the empty one on.
 
     ``turns`` has ``conv_id, turn, role, text``; ``others`` lists in ``conv_id`` conversations
-    that may have no turns.  Turns are ordered by ``turn``, null first, then role and text; null roles and texts
-    count as empty, rows without ``conv_id`` as none.  Without conversations the result is
-    empty; other columns are ignored.
+    that may have no turns.  Turns are ordered by ``turn``, null first, then role and text;
+    null roles and texts count as empty, rows without ``conv_id`` as none.  Without
+    conversations the result is empty; other columns are ignored.
 
     A conversation is a member of each of its beginnings.  ``conv_id``: the smallest member;
     ``parent_conv_id``: that of the beginning one turn shorter; ``n_convs``, ``n_children``,
@@ -278,7 +278,10 @@ def shared_prefixes(
     keys = stored(turn_ids(turns, others), "conversation_keys")
     size = keys.agg(F.count("*"), F.sum(F.octet_length("key"))).first()
     schema = StructType.fromDDL(PARTS)
-    ranges = ceil(((size[1] or 0) / WIDTH + size[0]) / turns_per_range)
+    n_turns = (size[1] or 0) / WIDTH + size[0]
+    # Enough ranges for every core, unless they would hardly hold anything.
+    busy = min(turns.sparkSession.sparkContext.defaultParallelism, ceil(n_turns / 5_000))
+    ranges = max(ceil(n_turns / turns_per_range), busy)
     rows, order, done, lowest = keys.select("key", "conv_id"), ["key", "conv_id"], [], True
     while True:
         if ranges > 1:
