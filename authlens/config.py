@@ -25,7 +25,8 @@ class Config:
     whose (row id, occurrence) pairs are broadcast back onto the feed; above
     it they join by shuffle.  ``broadcast_max_flagged`` bounds, the same
     way, the rows carrying a group flag that are broadcast back onto the
-    feed.
+    feed.  ``store_buckets`` is the number of buckets of a stored fact, fixed at
+    its first merge; choose it so that a bucket of the expected history fits a task.
     """
 
     reporting_currency: str = "USD"
@@ -41,6 +42,7 @@ class Config:
     broadcast_max_rows: int = 200_000
     broadcast_max_copies: int = 2_000_000
     broadcast_max_flagged: int = 1_000_000
+    store_buckets: int = 32
 
     def __hash__(self) -> int:
         return hash(repr(self))

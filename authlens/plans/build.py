@@ -18,9 +18,9 @@ from authlens.operators.conform import conform
 from authlens.operators.enrich import enrich
 from authlens.operators.keys import key_rows
 from authlens.operators.quality import flag_quality
-from authlens.plans.workspace import new_table_path
+from authlens.plans.workspace import folder_state, new_table_path
 from authlens.sources.feed import DELIVERY_ORDER, read_feed
-from authlens.sources.maps import DuplicateLookupKey, LookupMaps, read_maps, require_unique_keys
+from authlens.sources.maps import MAP_TABLES, DuplicateLookupKey, LookupMaps, read_maps, require_unique_keys
 
 FEED_TABLE = "gateway_attempts"
 DELIVERY_TABLE = "attempt_deliveries"
@@ -65,16 +65,24 @@ def build_flagged(spark: SparkSession, raw: DataFrame, maps: LookupMaps, cfg: Co
     return out
 
 
+def export_state(spark: SparkSession, sf_dir: str, fmt: str = "parquet") -> str:
+    """Changes whenever the export or a lookup beside it does."""
+    return "".join(
+        folder_state(spark, f"{sf_dir.rstrip('/')}/{table}.{fmt}") for table in (FEED_TABLE, *MAP_TABLES)
+    )
+
+
 def flagged_attempts(
     spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT, fmt: str = "parquet", lookups: bool = True
 ) -> DataFrame:
     """The flagged attempts of the export in ``sf_dir``, built once per run.
 
     The first call in an application builds and writes the table; later
-    calls with the same folder and parameters read the written table.
+    calls with the same folder and parameters read the written table, until
+    a file in the folder changes.
     Without ``lookups`` the lookup tables count as empty.
     """
-    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), fmt, repr(cfg), lookups)
+    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), export_state(spark, sf_dir, fmt), fmt, repr(cfg), lookups)
     with _LOCK:
         path = _BUILT.get(key)
         if path is None:

@@ -3,18 +3,21 @@
 Layout of a store folder:
 
 * ``rows/seq=<n>``: the keyed, conformed, enriched rows of the n-th merged
-  batch, with their row-level flags.  Keys never change once written: a row
-  that arrives again is numbered after the copies already stored, so it is a
-  new exact duplicate, never an update.
-* ``state/<group>/seq=<n>``: per-group summaries after the n-th merge:
-  the fan range per gateway reference, the spelling range per standard
-  issuer name, the distinct (IP, country) pairs, and approvals and first
-  approval key per charge group.  Merging a batch combines the previous
-  summary with the batch's partial summary in one aggregation.
+  batch, with their row-level flags, bucketed by content hash.  Keys never
+  change once written: a row that arrives again is numbered after the copies
+  already stored, so it is a new exact duplicate, never an update.
+* ``state/<group>/seq=<n>``: per-group summaries: the fan range per gateway
+  reference, the spelling range per standard issuer name, the distinct
+  (IP, country) pairs, and approvals and first approval key per charge group.
+  Every second summary takes in the one before it, every fourth the three
+  before it, and so on, so that a merge mostly writes what its batch holds and
+  the whole state is still read from a few summaries.
 * ``commits/seq=<n>``: the commit record (batch id) written last.
 
-The fact is the stored rows joined to the latest summaries, so every
-earlier row whose group gained members is re-flagged without rewriting it.
+A merge finds stored copies by joining the batch's hashes to the buckets where they
+lie; a small batch opens only the buckets that its hashes fall into.
+
+The fact is the stored rows joined to the summaries, so every whose group gained members is re-flagged without rewriting it.
 A batch id already committed is skipped; a merge interrupted before its
 commit record is redone from the last committed state, overwriting its
 partial output.
@@ -22,7 +25,9 @@ partial output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +44,8 @@ from authlens.operators.quality import (
     eligibility,
     row_flags,
 )
-from authlens.plans.workspace import path_exists, write_concurrently
+from authlens.plans.buckets import BucketedTable
+from authlens.plans.workspace import new_table_path, path_exists, write_concurrently
 from authlens.sources.feed import DELIVERY_ORDER
 from authlens.sources.maps import LookupMaps, require_unique_keys
 
@@ -89,6 +95,26 @@ STATES = {
 }
 
 
+# Up to so many hashes of a batch are named to the scan, which then skips other buckets.
+FEW_HASHES = 1_000
+
+
+def taken_in(seq: int) -> Iterator[int]:
+    """Earlier summaries that summary ``seq`` takes in, besides its own batch."""
+    number, step = seq + 1, 1
+    while not number & step:
+        yield number - step - 1
+        step *= 2
+
+
+def whole_state(seq: int) -> Iterator[int]:
+    """Summaries that together cover all batches up to ``seq``."""
+    number = seq + 1
+    while number:
+        yield number - 1
+        number &= number - 1
+
+
 @dataclass
 class IncrementalFact:
     """An attempt fact kept up to date batch by batch under ``store``."""
@@ -101,6 +127,7 @@ class IncrementalFact:
     def __post_init__(self) -> None:
         self.store = self.store.rstrip("/")
         self._map_rows = require_unique_keys(self.maps)
+        self.rows = BucketedTable(self.spark, f"{self.store}/rows", "record_hash", self.cfg.store_buckets)
 
     # ---------------------------------------------------------------- commit log
     def _commits(self) -> list[tuple[int, str]]:
@@ -120,40 +147,48 @@ class IncrementalFact:
         commits = self._commits()
         if batch_id in {b for _, b in commits}:
             return False
-        prev = commits[-1][0] if commits else None
-        seq = 0 if prev is None else prev + 1
+        seq = commits[-1][0] + 1 if commits else 0
 
-        rows = self._keyed_rows(raw, prev)
-        rows_path = f"{self.store}/rows/seq={seq}"
-        rows.write.mode("overwrite").parquet(rows_path)
-        written = self.spark.read.parquet(rows_path)
+        self.rows.write(self._keyed_rows(raw, commits), seq)
+        written = self.spark.read.parquet(self.rows.part(seq))
 
         writes = []
         for name, (partial, keys, combine) in STATES.items():
-            batch_part = partial(written)
-            if prev is not None:
-                old = self.spark.read.parquet(f"{self.store}/state/{name}/seq={prev}")
-                batch_part = old.unionByName(batch_part).groupBy(*keys).agg(*combine())
+            summary, earlier = partial(written), [self._summary(name, s) for s in taken_in(seq)]
+            if earlier:
+                summary = reduce(DataFrame.unionByName, earlier, summary).groupBy(*keys).agg(*combine())
             path = f"{self.store}/state/{name}/seq={seq}"
-            writes.append(lambda df=batch_part, path=path: df.write.mode("overwrite").parquet(path))
+            writes.append(lambda df=summary, path=path: df.write.mode("overwrite").parquet(path))
         write_concurrently(writes)
 
         commit = self.spark.createDataFrame([(seq, batch_id)], "seq long, batch_id string")
         commit.coalesce(1).write.mode("overwrite").parquet(f"{self.store}/commits/seq={seq}")
         return True
 
-    def _keyed_rows(self, raw: DataFrame, prev: int | None) -> DataFrame:
+    def _summary(self, name: str, seq: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.store}/state/{name}/seq={seq}")
+
+    def stored_copies(self, hashes: DataFrame) -> DataFrame:
+        """How many stored rows have each ``record_hash`` of ``hashes``; none: no row."""
+        stored = self._stored_rows().select("record_hash")
+        few = [r[0] for r in hashes.limit(FEW_HASHES + 1).collect()]
+        if len(few) <= FEW_HASHES:
+            stored = stored.where(F.col("record_hash").isin(few))
+        else:
+            stored = stored.join(hashes, "record_hash", "left_semi")
+        return stored.groupBy("record_hash").agg(F.count(F.lit(1)).alias("_stored"))
+
+    def _keyed_rows(self, raw: DataFrame, commits: list[tuple[int, str]]) -> DataFrame:
         """Key the batch after the copies already stored, conform, enrich, row flags."""
         keyed = key_rows(
             raw, salt_buckets=self.cfg.salt_buckets, broadcast_max_copies=self.cfg.broadcast_max_copies,
             order=[c for c in DELIVERY_ORDER if c in raw.columns],
         )
-        if prev is not None:
-            stored = self._stored_rows().select("record_hash")
-            hashes = keyed.select("record_hash").distinct()
-            before = stored.join(hashes, "record_hash", "left_semi").groupBy("record_hash").agg(
-                F.count(F.lit(1)).alias("_stored")
-            )
+        if commits:
+            # Written first, as Spark doesn't write to a table that the same job reads.
+            path = new_table_path(self.spark, "stored_copies")
+            self.stored_copies(keyed.select("record_hash").distinct()).write.parquet(path)
+            before = self.spark.read.schema("record_hash string, _stored long").parquet(path)
             keyed = keyed.join(before, "record_hash", "left").withColumn(
                 "record_occurrence", F.col("record_occurrence") + F.coalesce(F.col("_stored"), F.lit(0))
             ).withColumn(
@@ -177,9 +212,7 @@ class IncrementalFact:
 
     # ---------------------------------------------------------------- reading
     def _stored_rows(self) -> DataFrame:
-        seqs = [s for s, _ in self._commits()]
-        paths = [f"{self.store}/rows/seq={s}" for s in seqs]
-        return self.spark.read.option("basePath", f"{self.store}/rows").parquet(*paths).drop("seq")
+        return self.rows.read([s for s, _ in self._commits()])
 
     def fact(self) -> DataFrame:
         """Every stored row with flags as a full build over all merged batches gives."""
@@ -189,7 +222,9 @@ class IncrementalFact:
         last = commits[-1][0]
 
         def state(name: str) -> DataFrame:
-            return self.spark.read.parquet(f"{self.store}/state/{name}/seq={last}")
+            _, keys, combine = STATES[name]
+            parts = [self._summary(name, s) for s in whole_state(last)]
+            return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(*combine()) if len(parts) > 1 else parts[0]
 
         references = state("psp").filter(F.col("lo") != F.col("hi")).select("psp_reference")
         names = state("issuer").filter(F.col("lo") != F.col("hi")).select("issuer_name_std")

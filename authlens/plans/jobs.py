@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT
 from authlens.functions.rates import ratio
-from authlens.operators import analyses, checks, drivers, marts, metrics, retries, trends
+from authlens.operators import analyses, checks, drift, drivers, marts, metrics, periods, retries, segments, shifts, trends, uncertainty
+from authlens.operators.conform import GATEWAYS
 from authlens.operators.keys import key_rows
 from authlens.plans.build import DELIVERY_TABLE, analysis_base, build_flagged, export_attempts, flagged_attempts, load_feed, load_maps
 from authlens.plans.incremental import IncrementalFact
 from authlens.plans.workspace import named_table_path, new_table_path
-from authlens.sources.feed import read_deliveries, read_feed
+from authlens.sources.feed import RAW_COLUMNS, read_deliveries, read_feed
 from authlens.sources.maps import LookupMaps, lookup_key_report, require_unique_keys
 
 
@@ -207,10 +208,34 @@ def issue_trend_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.issue_trend(store.fact())
 
 
+def _dated_base(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Analysis base of the dated export."""
+    deliveries, maps = _deliveries(spark, sf_dir)
+    return analysis_base(spark.read.parquet(build_flagged(spark, deliveries, maps)))
+
+
 def daily_authorisation_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily authorisation rate per gateway by real attempt date, with a seven-day rate."""
-    deliveries, maps = _deliveries(spark, sf_dir)
-    return trends.daily_authorisation_trend(analysis_base(spark.read.parquet(build_flagged(spark, deliveries, maps))))
+    return trends.daily_authorisation_trend(_dated_base(spark, sf_dir))
+
+
+def approval_rate_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours at which each gateway's approval rate shifted, and the rates between them."""
+    return shifts.approval_rate_shifts(_dated_base(spark, sf_dir))
+
+
+def period_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Paying fans per gateway and on both, and typical payments, per week of arrival and
+    overall, from one stored summary for each batch."""
+    deliveries, path = _deliveries(spark, sf_dir)[0], new_table_path(spark, "batch_summaries")
+    periods.batch_summaries(deliveries, DEFAULT).write.parquet(path)
+    return periods.period_figures(spark.read.parquet(path), periods.arrival_week())
+
+
+def column_drift_by_batch(spark, sf_dir):
+    """How far each raw column's values moved from the seven batches before."""
+    rows = _deliveries(spark, sf_dir)[0].where(F.col("vendor").isin(*GATEWAYS)).withColumnRenamed("vendor", "gateway")
+    return drift.column_drift(rows, [c for c in RAW_COLUMNS if c != "vendor"])
 
 
 def retry_recovery(spark, sf_dir):
@@ -301,6 +326,11 @@ def mix_adjusted_gap(spark, sf_dir):
     return analyses.mix_adjusted_gap(_base(spark, sf_dir))
 
 
+def mix_adjusted_gap_interval(spark, sf_dir):
+    """The mix-adjusted gap with its 95 % interval, to tell a gain from chance."""
+    return uncertainty.mix_adjusted_gap_interval(_base(spark, sf_dir))
+
+
 def verification_impact(spark, sf_dir):
     return analyses.verification_impact(_base(spark, sf_dir))
 
@@ -313,6 +343,11 @@ def approval_drivers(spark, sf_dir):
     return analyses.approval_drivers(_base(spark, sf_dir))
 
 
+def weak_segments(spark, sf_dir):
+    """Combinations of up to three traits with clearly fewer approvals than each part of them."""
+    return segments.weak_segments(_base(spark, sf_dir))
+
+
 def gateway_failover_gain(spark, sf_dir):
     """Approvals that sending retryable declines to the other gateway would add."""
     return analyses.gateway_failover_gain(_base(spark, sf_dir), DEFAULT.market_min_attempts)

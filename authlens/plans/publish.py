@@ -4,6 +4,7 @@ output and analysis exports."""
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,16 @@ from pyspark.sql import functions as F
 from authlens.config import DEFAULT, Config
 from authlens.operators import analyses, checks, docs, marts
 from authlens.operators.checks import CountedTests, DataTest
-from authlens.plans.build import analysis_base, build_flagged, flagged_attempts, load_feed, load_maps
-from authlens.plans.workspace import named_table_path, new_table_path, write_concurrently
+from authlens.plans.build import analysis_base, build_flagged, export_state, flagged_attempts, load_feed, load_maps
+from authlens.plans.workspace import (
+    named_table_path,
+    new_table_path,
+    path_exists,
+    read_text_file,
+    write_concurrently,
+    write_csv_file,
+    write_text_file,
+)
 
 log = logging.getLogger(__name__)
 
@@ -82,26 +91,40 @@ PUBLISHED = {
 }
 
 
-def _write_all(frames: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each frame to a folder of its name, replacing earlier output; name -> path."""
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in frames}
-    write_concurrently(
-        (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path)) for name, df in frames.items()
-    )
-    return paths
+CURRENT = "CURRENT"
 
 
 def write_published(flagged: DataFrame, out_dir: str, names: Iterable[str] = PUBLISHED) -> dict[str, str]:
     """Write published tables under ``out_dir`` with their column definitions attached;
     table name -> path."""
-    return _write_all({name: docs.describe(PUBLISHED[name](flagged)) for name in names}, out_dir)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in names}
+    write_concurrently(
+        (lambda name=name, path=path: docs.describe(PUBLISHED[name](flagged)).write.parquet(path)) for name, path in paths.items()
+    )
+    return paths
+
+
+def published(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """Tables of the last finished build under ``out_dir``, name -> path; without one, none."""
+    out_dir = out_dir.rstrip("/")
+    if not path_exists(spark, f"{out_dir}/{CURRENT}"):
+        return {}
+    build = read_text_file(spark, f"{out_dir}/{CURRENT}")
+    return {name: f"{out_dir}/{build}/{name}" for name in PUBLISHED}
+
+
+def _published_place(spark: SparkSession, sf_dir: str) -> str:
+    """Where this run publishes what it builds from an export as it is now."""
+    return named_table_path(spark, "marts", f"{sf_dir.rstrip('/')}@{export_state(spark, sf_dir)}")
 
 
 def check_quality_keys_in_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keys of the published quality table and analysis base that the published fact lacks."""
     names = ("attempt_fact", "quality_table", "analysis_base")
-    paths = write_published(flagged_attempts(spark, sf_dir, DEFAULT), named_table_path(spark, "keys", sf_dir), names)
-    keys = {name: spark.read.parquet(path).select("transaction_key") for name, path in paths.items()}
+    paths = published(spark, _published_place(spark, sf_dir))
+    if not paths:
+        paths = write_published(flagged_attempts(spark, sf_dir, DEFAULT), new_table_path(spark, "keys"), names)
+    keys = {name: spark.read.parquet(paths[name]).select("transaction_key") for name in names}
     return checks.keys_in_fact(keys.pop("attempt_fact"), keys)
 
 
@@ -119,14 +142,17 @@ def build_all(spark: SparkSession, sf_dir: str, out_dir: str, cfg: Config = DEFA
     """Run every stage once and publish the tables under ``out_dir``.
 
     Order: validate the raw schema and the lookup keys; persist the flagged
-    attempts once; write each table aside; run the error-level tests on those and
-    stop on any returned row, which leaves earlier output as it was; report the
-    warn-level monitors; replace the published tables.  Returns table name -> path.
+    attempts once; write the tables to a folder of their own; run the error-level
+    tests on those and stop on any returned row; report the warn-level monitors;
+    name the new folder in the file ``CURRENT``.  That is one step, so a build that
+    stops anywhere leaves all tables of the build before it in force (see
+    ``published``).  Folders of earlier builds stay.  Returns table name -> path.
     """
     raw = load_feed(spark, sf_dir)
     maps = load_maps(spark, sf_dir)
     flagged = spark.read.parquet(build_flagged(spark, raw, maps, cfg))
-    paths = write_published(flagged, new_table_path(spark, "staged"))
+    build = f"build-{uuid.uuid4().hex[:12]}"
+    paths = write_published(flagged, f"{out_dir.rstrip('/')}/{build}")
     fact = spark.read.parquet(paths["attempt_fact"])
     base = spark.read.parquet(paths["analysis_base"])
     quality = spark.read.parquet(paths["quality_table"])
@@ -143,12 +169,13 @@ def build_all(spark: SparkSession, sf_dir: str, out_dir: str, cfg: Config = DEFA
     for name, severity, rows in checks.enforce(tests):
         if rows:
             log.warning("data test %s (%s): %d rows", name, severity, rows)
-    return _write_all({name: spark.read.parquet(path) for name, path in paths.items()}, out_dir)
+    write_text_file(spark, build, f"{out_dir.rstrip('/')}/{CURRENT}")
+    return published(spark, out_dir)
 
 
 def build_all_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Full build into this run's published folder; rows per published table."""
-    paths = build_all(spark, sf_dir, named_table_path(spark, "marts", sf_dir))
+    paths = build_all(spark, sf_dir, _published_place(spark, sf_dir))
     parts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
@@ -199,17 +226,13 @@ EXPORTS = {
 
 
 def export_analyses(base: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write each analysis to ``<out_dir>/<name>`` as one header CSV file.
+    """Write each analysis to the file ``<out_dir>/<name>.csv``, with a header.
 
-    Results are small aggregates (bounded by segments, not by rows), so each
-    is coalesced to one file.  A rerun replaces the earlier files.
+    Results are small aggregates (bounded by segments, not by rows), so each is one file.  A
+    rerun replaces the earlier files.
     """
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in EXPORTS}
-    frames = {name: make(base).coalesce(1) for name, make in EXPORTS.items()}
-    write_concurrently(
-        (lambda df=frames[name], path=paths[name]: df.write.mode("overwrite").option("header", True).csv(path))
-        for name in EXPORTS
-    )
+    paths = {name: f"{out_dir.rstrip('/')}/{name}.csv" for name in EXPORTS}
+    write_concurrently((lambda make=make, path=paths[name]: write_csv_file(make(base), path)) for name, make in EXPORTS.items())
     return paths
 
 

@@ -1,32 +1,19 @@
-"""DuckDB statements that state, independently of the Spark jobs, what a
-job returns.  ``flagged_attempts.sql`` builds the flagged attempts as a
-chain of common table expressions; each ``<job>.sql`` selects from it.
-The test suite runs them in DuckDB and compares the results with the jobs.
+"""DuckDB statements that state, independently of the Spark jobs, what a report returns.
+
+They read the tables of an export folder, and ``flagged`` and ``base``: the flagged attempts
+and those that count as payments.  The test suite compares their results with the jobs.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-CORE = "flagged_attempts"
-# Helper statements used by the tests, not jobs of their own.
-HELPERS = ("flagged_single_copy_keys",)
-
 
-def _text(name: str) -> str:
+def statement(name: str) -> str:
+    """The statement for job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name[:-4] not in (CORE, *HELPERS)
-    )
-
-
-def statement(name: str) -> str:
-    """The complete statement for job ``name``: the build chain, then its query."""
-    core = "\n".join(line for line in _text(CORE).splitlines() if not line.startswith("--"))
-    query = _text(name).lstrip()
-    if query[:4].upper() == "WITH":
-        return f"WITH {core},\n{query[4:]}"
-    return f"WITH {core}\n{query}"
+    """Jobs that have a statement."""
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT: dict[str, str] = {}
 
@@ -73,6 +73,57 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
 
 
+def folder_state(spark: SparkSession, folder: str) -> str:
+    """Changes when a file of the folder, or of a table in it, is added, removed or rewritten."""
+    fs, top = _fs(spark, folder)
+    seen, waiting = [], [top]
+    while waiting:
+        for status in fs.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
+
+
+def _replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``source`` the name ``target`` in one step, whatever had it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths, fs = jvm.org.apache.hadoop.fs, _fs(spark, target)[0]
+    overwrite = spark.sparkContext._gateway.new_array(getattr(paths, "Options$Rename"), 1)
+    overwrite[0] = getattr(paths, "Options$Rename").OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(paths.Path(source), paths.Path(target), overwrite)
+
+
+def write_csv_file(df: DataFrame, target: str) -> None:
+    """A small result as the one CSV file ``target``, with a header; readers see the earlier
+    file until the new one is whole."""
+    spark, parts = df.sparkSession, f"{target}.{uuid.uuid4().hex}"
+    df.coalesce(1).write.option("header", True).csv(parts)
+    fs, folder = _fs(spark, parts)
+    written = next(s.getPath().toString() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    _replace_file(spark, written, target)
+    fs.delete(folder, True)
+
+
+def write_text_file(spark: SparkSession, text: str, target: str) -> None:
+    """``text`` as the file ``target``, replaced in one step."""
+    fs, staged = _fs(spark, f"{target}.{uuid.uuid4().hex}")
+    out = fs.create(staged)
+    out.write(bytearray(text.encode()))
+    out.close()
+    _replace_file(spark, staged.toString(), target)
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, place = _fs(spark, path)
+    stream = fs.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 # Independent writes of one step run as concurrent Spark jobs, so executors
 # stay busy instead of idling between short jobs.
 WRITE_THREADS = 4

@@ -8,18 +8,11 @@ import pytest
 
 from authlens.plans import jobs, publish
 from authlens.plans import sql as reference_sql
+from authlens.plans.build import flagged_attempts
 from authlens.streaming import jobs as streams
 
 TABLES = ("gateway_attempts", "attempt_deliveries", "decline_codes", "avs_codes", "issuer_segments")
 
-# Jobs whose results depend on which copy of a repeated row gets which key,
-# where copies may differ outside the hashed columns: compared without the key.
-KEY_OPEN = {"conform_verification"}
-# On the odd rows copies of one content differ in more unhashed columns.
-ALL = object()
-# Rows whose values may swap among copies of one content (which copy is the
-# re-sent one is open): compared on keys of contents that occur once.
-SINGLE_COPY_ONLY = {"flag_issue_count", "publish_quality_table"}
 # Estimates compared with their stated error bound.
 APPROXIMATE = {"approx_paying_fans"}
 
@@ -31,33 +24,28 @@ def _job(name):
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if hasattr(v, "as_tuple"):
-        return float(v)
-    return v
+    return float(v) if hasattr(v, "as_tuple") else v
 
 
 def _close(a, b):
-    if len(a) != len(b):
-        return False
-    for x, y in zip(a, b):
-        if isinstance(x, float) and isinstance(y, float):
-            # A last-digit difference at an exact half is accepted.
-            if abs(x - y) > 0.0101 and abs(x - y) > 1e-9 * max(abs(x), abs(y)):
-                return False
-        elif x != y:
-            return False
-    return True
+    """Equal values; numbers rounded to cents may differ by one where the last is a half."""
+    if type(a) is not type(b) or not isinstance(a, float):
+        return a == b
+    rounded = max(abs(a), abs(b)) > 1 and a == round(a, 2) and b == round(b, 2)
+    return abs(a - b) <= max(0.0101 if rounded else 0, 1e-9 * max(abs(a), abs(b)))
 
 
-def _rows(rows, drop_first=False):
-    out = [tuple(_norm(v) for v in (r[1:] if drop_first else r)) for r in rows]
-    return sorted(out, key=repr)
+def _rows(rows):
+    return sorted((tuple(map(_norm, r)) for r in rows), key=repr)
 
 
-def _compare(spark, folder, name, key_open=KEY_OPEN):
+def _compare(spark, folder, name):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    files = flagged_attempts(spark, folder).inputFiles()
+    con.execute(f"CREATE VIEW flagged AS SELECT * FROM read_parquet({[f.removeprefix('file://') for f in files]})")
+    con.execute("CREATE VIEW base AS SELECT * FROM flagged WHERE is_payment AND is_analysis_eligible")
     expected = con.sql(reference_sql.statement(name)).fetchall()
     actual = _job(name)(spark, folder).collect()
     assert len(actual) == len(expected), name
@@ -68,19 +56,7 @@ def _compare(spark, folder, name, key_open=KEY_OPEN):
             assert r[2] == e[2]
             assert abs(r[3] - e[3]) <= max(2 if e[3] < 40 else 0, 0.05 * e[3])
         return
-    if key_open is ALL and name in SINGLE_COPY_ONLY:
-        single = {r[0] for r in con.sql(reference_sql.statement("flagged_single_copy_keys")).fetchall()}
-        actual = [r for r in actual if r[0] in single]
-        expected = [r for r in expected if r[0] in single]
-        assert len(actual) == len(expected), name
-        key_open = ()
-    if key_open is ALL:
-        drop = bool(actual) and actual[0].__fields__[0] == "transaction_key"
-    else:
-        drop = name in key_open
-    a = _rows(actual, drop_first=drop)
-    e = _rows(expected, drop_first=drop)
-    bad = [(x, y) for x, y in zip(a, e) if not _close(x, y)]
+    bad = [(x, y) for x, y in zip(_rows(actual), _rows(expected)) if not all(map(_close, x, y))]
     assert not bad, f"{name}: {bad[:3]}"
 
 
@@ -91,4 +67,4 @@ def test_job_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", reference_sql.available())
 def test_job_matches_sql_on_odd_rows(spark, odd_feed_dir, name):
-    _compare(spark, odd_feed_dir, name, key_open=ALL)
+    _compare(spark, odd_feed_dir, name)

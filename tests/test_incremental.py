@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from authlens.config import DEFAULT
 from authlens.operators.quality import FLAG_COLUMNS
 from authlens.plans.build import build_flagged, load_feed, load_maps
-from authlens.plans.incremental import IncrementalFact
+from authlens.plans.incremental import FEW_HASHES, IncrementalFact, taken_in, whole_state
 
 COMPARED = ("transaction_key", "record_occurrence", "is_analysis_eligible", "dq_issue_count") + FLAG_COLUMNS
 
@@ -52,3 +52,32 @@ def test_merge_after_a_stop_during_the_first_commit(spark, sf0001, scratch):
     os.makedirs(f"{scratch}/store/commits/seq=0/_temporary")
     assert store.committed() == []
     assert store.merge("b0", raw) and store.fact().count() == 50
+
+
+def test_summaries_cover_every_batch_once():
+    covers = {}
+    for seq in range(70):
+        covers[seq] = [seq] + [b for s in taken_in(seq) for b in covers[s]]
+        assert sorted(b for s in whole_state(seq) for b in covers[s]) == list(range(seq + 1))
+        assert len(list(whole_state(seq))) <= 7
+
+
+def test_stored_rows_are_joined_where_they_lie(spark, sf001, scratch):
+    """A small batch opens the buckets of its hashes; a large one shuffles only itself."""
+    store = IncrementalFact(spark, f"{scratch}/store", load_maps(spark, sf001), DEFAULT)
+    raw = load_feed(spark, sf001)
+    store.merge("b0", raw)
+    hashes = store.rows.read([0]).select("record_hash").distinct().orderBy("record_hash")
+    two = store.stored_copies(spark.createDataFrame(hashes.limit(2).collect()))
+    plan = two._jdf.queryExecution().executedPlan().toString()
+    assert two.count() == 2 and any(f"SelectedBucketsCount: {n} out of {DEFAULT.store_buckets}" in plan for n in (1, 2)), plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        arriving = spark.createDataFrame(hashes.limit(FEW_HASHES + 500).collect())
+        many = store.stored_copies(arriving)
+        assert many.count() == FEW_HASHES + 500
+        # One exchange, of the arriving hashes; the stored scan and the count need none.
+        plan = many._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and f"out of {DEFAULT.store_buckets}" in plan, plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
