@@ -16,19 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
+# Bits of a packed character: enough to tell all letters in use apart.
+BITS = 16
 UNKNOWN = "und"
+# Entries of the table that holds every known sequence for every language, 4 bytes each.
+TABLE_SIZE = 1 << 27
 
 
 def packed(x: np.ndarray, starts: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """Each character with the ``order - 1`` before it in its text, one byte each, zero
+    """Each character with the ``order - 1`` before it in its text, ``BITS`` each, zero
     before the text begins."""
-    out = x.astype(np.uint32)
+    out = x.astype(np.uint64)
     for back in range(1, order):
-        moved = np.zeros(len(x), np.uint32)
+        moved = np.zeros(len(x), np.uint64)
         moved[back:] = x[:-back]
         near = (starts[:, None] + np.arange(back)).ravel()
         moved[near[near < len(x)]] = 0
-        out |= moved << np.uint32(8 * back)
+        out |= moved << np.uint64(BITS * back)
     return out
 
 
@@ -40,17 +44,17 @@ def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Alphabet:
-    """Character classes: 0 for all but letters, a number for each frequent letter, the
+    """Character classes: 0 for all but letters, a number for each letter of the texts, the
     last for any other letter."""
 
     table: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str], most: int = 250) -> Alphabet:
+    def of(cls, texts: list[str], most: int = (1 << BITS) - 2) -> Alphabet:
         seen, counts = np.unique(letters_of(texts)[0], return_counts=True)
         frequent = [c for c in seen[np.argsort(-counts, kind="stable")].tolist() if chr(c).isalpha()][:most]
-        table = np.zeros(0x110000, np.uint8)
-        table[[c for c in range(0x110000) if chr(c).isalpha()]] = most + 1
+        table = np.zeros(0x110000, np.uint16)
+        table[[c for c in range(0x110000) if chr(c).isalpha()]] = len(frequent) + 1
         table[frequent] = np.arange(1, len(frequent) + 1)
         return cls(table)
 
@@ -72,7 +76,7 @@ class KneserNey:
     def __init__(self, keys: np.ndarray, counts: np.ndarray, classes: int):
         self.orders, self.classes = [], classes
         for order in range(ORDER, 0, -1):
-            context = keys >> np.uint32(8)
+            context = keys >> np.uint64(BITS)
             seen, first = np.unique(context, return_index=True)
             totals = np.add.reduceat(counts, first)
             kinds = np.diff(np.append(first, len(keys)))
@@ -82,17 +86,17 @@ class KneserNey:
             self.orders.append((keys, (counts - discount) / totals[at], seen, discount * kinds / totals))
             if order > 1:
                 # Shorter sequences count by how many different characters stand before them.
-                keys, counts = np.unique(keys & np.uint32((1 << 8 * (order - 1)) - 1), return_counts=True)
+                keys, counts = np.unique(keys & np.uint64((1 << BITS * (order - 1)) - 1), return_counts=True)
                 counts = counts.astype(float)
 
     def log2(self, keys: np.ndarray) -> np.ndarray:
         """Of each packed sequence, the log probability of its last character."""
         p, weight = np.zeros(len(keys)), np.ones(len(keys))
         for depth, (known, share, contexts, rest) in enumerate(self.orders):
-            keys = keys & np.uint32((1 << 8 * (ORDER - depth)) - 1)
+            keys = keys & np.uint64((1 << BITS * (ORDER - depth)) - 1)
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             p += np.where(known[at] == keys, weight * share[at], 0)
-            context = keys >> np.uint32(8)
+            context = keys >> np.uint64(BITS)
             at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
             weight = np.where(contexts[at] == context, weight * rest[at], weight)
         return np.log2(p + weight / self.classes)
@@ -141,24 +145,27 @@ class Identifier:
         return names, np.where(letters > 0, score, 0.0), odd
 
 
-def sample_labelled(docs: DataFrame, may_learn: Column, per_language: int, most_languages: int) -> pd.DataFrame:
-    """About ``per_language`` whole texts of each of the most frequent languages."""
+def sample_labelled(docs: DataFrame, may_learn: Column, per_language: int) -> pd.DataFrame:
+    """About ``per_language`` different whole texts of every language, chosen by their hash.
+
+    Copies count once, so that a text that fills half of a table leaves room for the others.
+    """
     usable = docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("lang") != UNKNOWN))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    share = F.lit(0)
-    for row in sizes:
-        share = F.when(F.col("lang") == row["lang"], int(min(1, per_language / row["count"]) * (1 << 30))).otherwise(share)
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
-    return chosen.select("lang", "text").limit(2 * per_language * max(1, len(sizes))).toPandas()
+    hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
+    # One row per language.
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    share = F.least(F.lit(1.0), per_language / F.col("texts")) * (1 << 30)
+    chosen = hashed.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(1 << 30)) < share)
+    return chosen.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text").toPandas()
 
 
-def train(docs: DataFrame, may_learn: Column, per_language: int = 1_000, most_languages: int = 200) -> Identifier | None:
-    """Learn from about ``per_language`` texts of each language.
+def train(docs: DataFrame, may_learn: Column, per_language: int = 1_000) -> Identifier | None:
+    """Learn every language from about ``per_language`` of its texts.
 
     ``docs`` has ``text`` and ``lang``; only rows where ``may_learn`` holds are used.  A
     fifth of the sample calibrates the scores and the bound.  None without labelled text.
     """
-    rows = sample_labelled(docs, may_learn, per_language, most_languages).drop_duplicates().sort_values(["lang", "text"], ignore_index=True)
+    rows = sample_labelled(docs, may_learn, per_language).sort_values(["lang", "text"], ignore_index=True)
     held = rows.groupby("lang").cumcount() % 5 == 4
     learn = rows[~held]
     if not len(learn):
@@ -174,7 +181,9 @@ def train(docs: DataFrame, may_learn: Column, per_language: int = 1_000, most_la
             models.append(KneserNey(keys, counts.astype(float), classes))
     if not models:
         return None
-    keys = np.unique(np.concatenate([m.orders[0][0] for m in models]))
+    keys, times = np.unique(np.concatenate([m.orders[0][0] for m in models]), return_counts=True)
+    # With very many languages, the sequences that most of them share; others are worked out.
+    keys = np.sort(keys[np.argsort(-times, kind="stable")[: max(1, TABLE_SIZE // len(models))]])
     found = Identifier(alphabet, languages, models, keys, np.stack([m.log2(keys) for m in models], 1).astype(np.float32))
     known = rows[held & rows["lang"].isin(languages)]
     if len(known) >= 20:

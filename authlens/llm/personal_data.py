@@ -161,15 +161,21 @@ def find(
     n_words = words.count()
     if n_words <= broadcast_rows:
         words = F.broadcast(words)
-    # Only the texts that hold such a word are cut into places.
+    # Only the texts that hold such a word are cut into places; few of them leave the others where they are.
+    def few(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if rows.count() <= broadcast_rows else rows
+
     holding = texts.select("row", F.explode(_words(F.col("text"))).alias("word")).join(words, "word", "left_semi").select("row").distinct()
     hits = (
-        texts.join(holding, "row", "left_semi").select("row", "entities", F.explode(F.expr(matches("text", WORD))).alias("m"))
+        texts.join(few(stored(holding, "texts_with_words")), "row", "left_semi").select("row", "entities", F.explode(F.expr(matches("text", WORD))).alias("m"))
         .withColumn("word", F.lower("m.value")).join(words, "word")
         .where(~F.exists("entities", lambda e: (e["start"] < F.col("m.end")) & (F.col("m.start") < e["end"])))
+        .select("row", F.struct("m.start", "m.end", "word", "disclosure").alias("term"))
     )
-    term = F.struct("m.start", "m.end", "word", "disclosure")
-    terms = hits.groupBy("row").agg(F.array_sort(F.collect_list(term)).alias("terms"))
+    hits = stored(hits, "places_of_words")
+    terms = hits.groupBy("row").agg(F.array_sort(F.collect_list("term")).alias("terms"))
+    if hits.count() <= broadcast_rows:
+        terms = F.broadcast(terms)
     empty = F.array().cast("array<struct<start:int,end:int,word:string,disclosure:double>>")
     return rows.join(terms, "row", "left").select("doc", "entities", F.coalesce("terms", empty).alias("terms"))
 

@@ -39,13 +39,38 @@ def test_a_text_scores_alike_alone_and_in_company():
 
 def test_probabilities_of_one_context_add_up():
     rng = np.random.default_rng(3)
-    keys, counts = np.unique(language.packed(rng.integers(0, 5, 4000).astype(np.uint8), np.array([0])), return_counts=True)
+    keys, counts = np.unique(language.packed(rng.integers(0, 5, 4000), np.array([0])), return_counts=True)
     model = language.KneserNey(keys, counts.astype(float), 5)
-    for context in (0x010203, 0x040400, 0x030303):
-        after = np.array([context << 8 | c for c in range(5)], np.uint32)
+    for a, b, c in ((1, 2, 3), (4, 4, 0), (3, 3, 3)):
+        after = np.array([language.packed(np.array([a, b, c, d]), np.array([0]))[-1] for d in range(5)])
         assert abs(np.exp2(model.log2(after)).sum() - 1) < 0.02
 
 
+def test_one_frequent_text_hides_no_language(spark):
+    rng = random.Random(4)
+    rows = [(_text(rng, "en"), "en")] * 20_000 + [(_text(rng, lang), lang) for lang in ("de", "fr") for _ in range(60)]
+    found = language.train(spark.createDataFrame(rows, "text string, lang string"), F.lit(True), per_language=50)
+    assert found.languages == ["de", "en", "fr"]
+    assert found.predict([_text(rng, "de"), _text(rng, "fr")])[0] == ["de", "fr"]
+
+
+def test_many_languages_with_large_alphabets(spark, monkeypatch):
+    """Made up: 12 languages of 1,500 letters each, taken from two ranges that they share."""
+    rng, letters = random.Random(5), {}
+    for i in range(12):
+        own = random.Random(i)
+        letters[f"x{i}"] = own.sample([chr(c) for c in range(0x4E00 if i % 2 else 0xAC00, (0x4E00 if i % 2 else 0xAC00) + 6000)], 1500)
+    text = lambda lang: "".join(rng.choices(letters[lang], range(1500, 0, -1), k=120))
+    rows = [(text(lang), lang) for lang in letters for _ in range(60)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for table in (language.TABLE_SIZE, 100):  # with and without room for all known sequences
+        monkeypatch.setattr(language, "TABLE_SIZE", table)
+        found = language.train(docs, F.lit(True))
+        assert set(found.languages) == set(letters)
+        asked = [lang for lang in letters for _ in range(10)]
+        assert np.mean([a == b for a, b in zip(found.predict([text(lang) for lang in asked])[0], asked)]) > 0.95
+
+
 def test_languages_of_odd_rows_and_without_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     for found in (language.train(docs, F.lit(True)), None):

@@ -21,6 +21,20 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept, key=str) == sorted([(3, text), (None, " ".join(_words(2))), (4, "")], key=str)
 
 
+def test_edited_copies_leave_no_scraps(spark):
+    """Made up: copies of 60 lines, in each of which other lines were changed."""
+    lines = [" ".join(_words(i, 12)) for i in range(60)]
+    changed = [[f"edited {n}" if random.Random(n).random() < 0.05 else line for line in lines] for n in range(20)]
+    own = "\n".join(" ".join(_words(100 + i, 12)) for i in range(10))
+    # The last has as many lines of the first as lines of its own.
+    texts = ["\n".join(lines), *["\n".join(c) for c in changed], own + "\n" + "\n".join(lines[:10])]
+    docs = documents(spark, texts).withColumnRenamed("c", "removed_chunks")
+    left = {r.doc_id: r for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert set(left) == {0, 21}
+    assert left[0].text == texts[0] and left[0].removed_chunks == 1
+    assert left[21].text.startswith(own) and len(left[21].text) < len(own) + 100
+
+
 def test_every_stage_keeps_columns_and_takes_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS).withColumnRenamed("key", "found")
     for name, stage in corpus_pipeline.STAGES[:-1]:
