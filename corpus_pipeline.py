@@ -20,11 +20,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return kept.select(*[lang if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
+# Documents of which less than this share is left were copies, apart from small changes.
+LEAST_LEFT = 0.2
+
+
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that an earlier document has, and documents of which nothing is left."""
-    cut = line_dedup.remove_repeated_chunks(docs)
-    left = cut.where((F.col("removed_chunks") == 0) | (F.length("text") > 0))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Remove passages that an earlier document has, and documents that are hardly more than
+    such passages: what an edited copy would leave is no text of its own."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    cut = line_dedup.remove_repeated_chunks(whole)
+    left = cut.where((F.col("removed_chunks") == 0) | (F.length("text") > LEAST_LEFT * F.length("doc.text")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
+    return left.select(*[new.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
