@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authlens.plans.workspace import new_table_path
+from authlens.plans.workspace import kept
 
 # Entries of a sketch: counts are off by less than half a percent of the rows.
 SKETCH_SIZE = 1_000
@@ -20,12 +20,6 @@ SKETCH_SIZE = 1_000
 ONE_IN = 20
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def column_drift(rows: DataFrame, columns: Sequence[str], before: int = 7, broadcast_rows: int = 200_000) -> DataFrame:
     """Distance of each column's values in a batch from those in the ``before`` last ones.
 
@@ -36,18 +30,18 @@ def column_drift(rows: DataFrame, columns: Sequence[str], before: int = 7, broad
     # Null becomes empty, and every text gets a mark, so that empty text differs from null.
     marked = {c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in columns}
     sent = rows.select("gateway", "batch_no", *[v.alias(c) for c, v in marked.items()])
-    frequent = _kept(sent.groupBy("gateway", "batch_no").agg(
+    frequent = kept(sent.groupBy("gateway", "batch_no").agg(
         F.count("*").alias("batch_rows"), *[F.expr(f"approx_top_k(`{c}`, {2 * ONE_IN}, {SKETCH_SIZE})").alias(c) for c in columns]
     ), "frequent_values")
     named = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("top")) for c in columns]))
     top = frequent.select("gateway", "batch_rows", named.alias("x")).select("gateway", "batch_rows", "x.column_name", F.explode("x.top").alias("v"))
     # A little less than the share, as sketches may count a little too few.
-    watched = _kept(top.where(F.col("v.count") * (ONE_IN + 3) >= F.col("batch_rows")).select("gateway", "column_name", F.col("v.item").alias("value")).distinct(), "watched_values")
+    watched = kept(top.where(F.col("v.count") * (ONE_IN + 3) >= F.col("batch_rows")).select("gateway", "column_name", F.col("v.item").alias("value")).distinct(), "watched_values")
     few = watched.count() <= broadcast_rows
 
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
     key = ["gateway", "column_name", "value"]
-    counts = _kept(
+    counts = kept(
         sent.select("gateway", "batch_no", cells.alias("x")).select("gateway", "batch_no", "x.*")
         .join(F.broadcast(watched) if few else watched, key, "left_semi").groupBy(*key, "batch_no").agg(F.count("*").alias("n")), "value_counts"
     )

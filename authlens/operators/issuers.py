@@ -11,26 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlens.plans.workspace import new_table_path
+from authlens.plans.workspace import kept
 
 # Changes allowed: the longer name's length divided by this.
 SHARE = 5
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back."""
-    path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def alike_names(names: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different alike names of the column ``name``, each pair once.
 
     Piece i of a name of length n cut for k changes starts at n * i / (k + 1).  It is looked up
     in longer names, whose own length fixes k, from k + 1 places at most.
     """
-    numbered = _kept(names.select("name", F.monotonically_increasing_id().alias("id")), "numbered_names")
+    numbered = kept(names.select("name", F.monotonically_increasing_id().alias("id")), "numbered_names")
     sized = numbered.select("id", "name", F.length("name").alias("n"))
     lengths = sized.select("n").distinct()
     # Lengths are few: one row for each that occurs, and each longer one that it may be paired with.
@@ -64,13 +57,13 @@ def groups(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     In each round a name takes over the first name that a neighbour knows of, and then what
     that one knows of, so that long chains settle in few rounds.
     """
-    both = _kept(links.union(links.select("b", "a")).distinct().toDF("name", "other"), "name_links")
-    known = _kept(both.groupBy("name").agg(F.least("name", F.min("other")).alias("first")), "name_groups")
+    both = kept(links.union(links.select("b", "a")).distinct().toDF("name", "other"), "name_links")
+    known = kept(both.groupBy("name").agg(F.least("name", F.min("other")).alias("first")), "name_groups")
     for _ in range(most_rounds):
         heard = both.join(known.toDF("other", "theirs"), "other").groupBy("name").agg(F.min("theirs").alias("theirs"))
         nearer = known.join(heard, "name").select("name", F.col("first").alias("before"), F.least("first", "theirs").alias("first"))
         jump = known.toDF("first", "further")
-        after = _kept(nearer.join(jump, "first").select("name", "before", F.least("first", "further").alias("first")), "name_groups")
+        after = kept(nearer.join(jump, "first").select("name", "before", F.least("first", "further").alias("first")), "name_groups")
         known = after.select("name", "first")
         if after.where("before <> first").isEmpty():
             return known
@@ -84,9 +77,9 @@ def merge_issuer_names(attempts: DataFrame, name: str = "issuer_name_std") -> Da
     attempts, of equals the first.  Null and empty names are left out.
     """
     named = attempts.where(F.length(name) > 0).groupBy(F.col(name).alias("name")).agg(F.count("*").alias("attempts"))
-    named = _kept(named, "issuer_names")
+    named = kept(named, "issuer_names")
     sets = named.join(groups(alike_names(named)), "name", "left").withColumn("first", F.coalesce("first", "name"))
-    sets = _kept(sets, "issuer_sets")
+    sets = kept(sets, "issuer_sets")
     issuers = sets.groupBy("first").agg(
         F.min(F.struct(-F.col("attempts"), "name")).getField("name").alias("issuer"), F.sum("attempts").alias("issuer_attempts")
     )

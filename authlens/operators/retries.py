@@ -35,7 +35,7 @@ def dated_attempts(deliveries: DataFrame, maps: LookupMaps, cfg: Config, map_row
     category = F.when(~F.col("is_approved"), F.coalesce("decline_category", F.lit(UNKNOWN_CATEGORY)))
     return attempts.select(
         "record_hash", "fan_email_token", F.coalesce("card_bin", F.lit(MISSING_BIN)).alias("bin"), "amount", "is_approved",
-        category.alias("decline_category"),
+        category.alias("decline_category"), "is_retryable_decline", "business_action",
     ).distinct().join(times, "record_hash")
 
 
@@ -66,3 +66,27 @@ def retry_timing(attempts: DataFrame) -> DataFrame:
     ).agg(F.sum("tries").alias("retries"), F.sum("approved").alias("approved_retries")).withColumn(
         "approval_rate", F.col("approved_retries") / F.col("retries")
     )
+
+
+def plan_retries(attempts: DataFrame, planned_at: Column, least_retries: int = 30) -> DataFrame:
+    """One row per charge whose last attempt was declined and may succeed when retried.
+
+    ``wait_days``: whole days after a decline of that category at which retries were approved
+    most often so far, among those tried ``least_retries`` times; ``retry_at``: that much after
+    the decline, but not before ``planned_at``.  Without such days the retry is due at once and
+    its chance unknown.
+    """
+    decline = F.struct("record_hash", "decline_category", "business_action", "is_retryable_decline")
+    moments = attempts.groupBy(*CHARGE, "attempted_at").agg(
+        F.max("is_approved").alias("approved"), F.min(F.when(~F.col("is_approved"), decline)).alias("decline")
+    )
+    last = moments.groupBy(*CHARGE).agg(F.max(F.struct("attempted_at", "approved", "decline")).alias("last")).select(
+        *CHARGE, F.col("last.attempted_at").alias("declined_at"), "last.approved", "last.decline.*"
+    ).where("NOT approved AND is_retryable_decline")
+    best = F.min(F.struct((-F.col("approval_rate")).alias("missed"), "days_waited")).alias("best")
+    waits = retry_timing(attempts).where(F.col("retries") >= least_retries).groupBy("decline_category").agg(best)
+    wait = F.expr("coalesce(wait_days, 0) * interval '24' hour")
+    return last.join(waits, "decline_category", "left").select(
+        "fan_email_token", F.nullif("bin", F.lit(MISSING_BIN)).alias("card_bin"), "amount", "declined_at", "decline_category", "business_action",
+        F.col("best.days_waited").alias("wait_days"), (-F.col("best.missed")).alias("expected_approval_rate"),
+    ).withColumn("retry_at", F.greatest(F.col("declined_at") + wait, planned_at))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlens.plans.workspace import new_table_path
+from authlens.plans.workspace import kept
 
 TRAITS = (
     "gateway", "merchant_account", "payment_group", "fan_country", "geo_corridor", "card_scheme",
@@ -21,12 +21,6 @@ TRAITS = (
 )
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def weak_segments(
     base: DataFrame, traits: Sequence[str] = TRAITS, least: int = 30, points: float = 10.0, widest: int = 3,
 ) -> DataFrame:
@@ -41,7 +35,7 @@ def weak_segments(
     profiles = base.groupBy(*traits).agg(F.count("*").alias("n"), F.count_if("is_approved").alias("approved"))
     # Conditions as structs: a null is told apart from the text '(null)'.
     condition = lambda t: F.struct(F.lit(t).alias("trait"), F.col(t).cast("string").alias("value"))
-    profiles = _kept(profiles.select("n", "approved", F.array(*map(condition, traits)).alias("all")), "trait_profiles")
+    profiles = kept(profiles.select("n", "approved", F.array(*map(condition, traits)).alias("all")), "trait_profiles")
     total = profiles.agg(F.sum("approved") / F.sum("n")).first()[0]
 
     # Each profile once for every segment that it lies in and that may still be extended.
@@ -53,7 +47,7 @@ def weak_segments(
             "n", "approved", F.expr("slice(left, at + 2, size(left))").alias("left"), F.concat("segment", F.array("c")).alias("segment")
         )
         counted = placed.groupBy("segment").agg(F.sum("n").alias("attempts"), F.sum("approved").alias("approved")).where(F.col("attempts") >= least)
-        counted = _kept(counted.withColumn("rate", F.col("approved") / F.col("attempts")), "segments")
+        counted = kept(counted.withColumn("rate", F.col("approved") / F.col("attempts")), "segments")
         if size == 1:
             rated = counted.withColumn("wider", F.lit(total))
         else:

@@ -9,14 +9,16 @@ export.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT
 from authlens.functions.rates import ratio
-from authlens.operators import analyses, checks, drift, drivers, marts, metrics, periods, retries, segments, shifts, trends, uncertainty
-from authlens.operators.conform import GATEWAYS
-from authlens.operators.keys import key_rows
+from authlens.operators import analyses, checks, drift, drivers, history, marts, metrics, periods, retries, scoring, segments, shifts, trends, uncertainty
+from authlens.operators.conform import GATEWAYS, conform
+from authlens.operators.keys import key_rows, record_hash
 from authlens.plans.build import DELIVERY_TABLE, analysis_base, build_flagged, export_attempts, flagged_attempts, load_feed, load_maps
 from authlens.plans.incremental import IncrementalFact
 from authlens.plans.workspace import named_table_path, new_table_path
@@ -238,6 +240,20 @@ def column_drift_by_batch(spark, sf_dir):
     return drift.column_drift(rows, [c for c in RAW_COLUMNS if c != "vendor"])
 
 
+# Payments delivered before are learnt from, later ones scored.
+SCORED_FROM = datetime(2026, 7, 25, tzinfo=timezone.utc)
+
+
+def score_approvals(spark, sf_dir):
+    """Chance of approval of every payment attempted since ``SCORED_FROM``, by a stored model of
+    what was delivered before; that is built by itself, so that nothing later has a part in it."""
+    deliveries, maps = _deliveries(spark, sf_dir)
+    before = build_flagged(spark, deliveries.where(F.col("arrived_at") < SCORED_FROM), maps)
+    path = new_table_path(spark, "approval_model")
+    scoring.learn_approvals(analysis_base(spark.read.parquet(before)), path)
+    return scoring.score_approvals(_dated_base(spark, sf_dir).where(F.col("attempted_at") >= SCORED_FROM), path)
+
+
 def retry_recovery(spark, sf_dir):
     return retries.retry_recovery(_dated_attempts(spark, sf_dir))
 
@@ -246,6 +262,26 @@ def retry_timing(spark, sf_dir):
     return retries.retry_timing(_dated_attempts(spark, sf_dir))
 
 
+def attempt_risk_history(spark, sf_dir):
+    """Recent attempts, declines and cards of each attempt's fan, and fans of its address."""
+    deliveries = _deliveries(spark, sf_dir)[0]
+    keyed = deliveries.select("*", record_hash().alias("record_hash"), F.lit(1).alias("record_occurrence"), F.lit("").alias("transaction_key"))
+    # Copies of one content are one attempt, at its earliest time; what is kept of it is in the content.
+    kept = ("fan_email_token", "fan_ip", "card_bin", "is_approved")
+    once = conform(keyed).groupBy("record_hash").agg(F.min("attempted_at").alias("attempted_at"), *[F.min(c).alias(c) for c in kept])
+    path = new_table_path(spark, "attempts_once")
+    once.where("attempted_at IS NOT NULL").write.parquet(path)
+    return history.attempt_history(spark.read.parquet(path))
+
+
+def plan_retries(spark, sf_dir):
+    """Declined payments still worth retrying, as of the last delivery: when, and with what chance."""
+    path = new_table_path(spark, "dated_attempts")
+    _dated_attempts(spark, sf_dir).write.parquet(path)
+    latest = _deliveries(spark, sf_dir)[0].agg(F.max("arrived_at")).first()[0]
+    return retries.plan_retries(spark.read.parquet(path), F.lit(latest).cast("timestamp"))
+
+
 # ---------------------------------------------------------------- flags
 
 def flag_exact_duplicates(spark, sf_dir):

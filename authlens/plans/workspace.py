@@ -49,6 +49,13 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: later steps don't repeat its work."""
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def named_table_path(spark: SparkSession, name: str, source: str) -> str:
     """A stable location for what this run publishes from the folder ``source`` (rewritten
     in place); other folders have locations of their own."""
