@@ -2,19 +2,23 @@
 
 Attempts of one fan or address are looked at in stretches as long as the longest look back.
 Each attempt stands in its own stretch and, as history only, in the next, so an address behind
-a tenth of all attempts is spread over as many tasks as there are stretches.
+a tenth of all attempts is spread over as many tasks as there are stretches.  Many fans or
+addresses share a task, on one time line that leaves room between them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 HOUR = 3_600_000_000
+FAN_HOURS, ADDRESS_HOURS = 30 * 24, 24
+ROWS_AT_ONCE = 100_000
 
 
 def earlier_counts(at: np.ndarray, weight: np.ndarray, window: int) -> np.ndarray:
@@ -43,11 +47,18 @@ def earlier_kinds(at: np.ndarray, kinds: np.ndarray, window: int) -> np.ndarray:
     return out
 
 
-def _in_stretches(attempts: DataFrame, key: str, hours: int) -> DataFrame:
+def _in_stretches(attempts: DataFrame, key: str, hours: int, parts: int) -> GroupedData:
     """Attempts with a ``key`` by stretches of ``hours``; ``own``: not only there as history."""
     stretch = F.floor(F.col("at") / (hours * HOUR))
     placed = F.explode(F.array(F.struct(stretch.alias("stretch"), F.lit(True).alias("own")), F.struct((stretch + 1).alias("stretch"), F.lit(False).alias("own"))))
-    return attempts.where(F.col(key).isNotNull()).select("*", placed.alias("x")).select(*attempts.columns, "x.*").groupBy(key, "stretch")
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).alias("part")
+    return attempts.where(F.col(key).isNotNull()).select("*", part, placed.alias("x")).select(*attempts.columns, "part", "x.*").groupBy("part", "stretch")
+
+
+def _on_one_line(part: pd.DataFrame, key: str, hours: int) -> pd.DataFrame:
+    """Rows in order of time, one ``key`` after another, too far apart for any look back."""
+    at = part["at"] - part["at"].min() + pd.factorize(part[key])[0] * np.int64(3 * hours * HOUR)
+    return part.assign(at=at).sort_values("at", kind="stable")
 
 
 def attempt_history(attempts: DataFrame) -> DataFrame:
@@ -61,7 +72,7 @@ def attempt_history(attempts: DataFrame) -> DataFrame:
     rows = attempts.select("record_hash", "fan_email_token", "fan_ip", "card_bin", "is_approved", F.unix_micros("attempted_at").alias("at"))
 
     def of_fan(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("at", kind="stable")
+        part = _on_one_line(part, "fan_email_token", FAN_HOURS)
         at = part["at"].to_numpy()
         found = pd.DataFrame({
             "record_hash": part["record_hash"],
@@ -72,11 +83,12 @@ def attempt_history(attempts: DataFrame) -> DataFrame:
         return found[part["own"].to_numpy(bool)]
 
     def of_address(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("at", kind="stable")
+        part = _on_one_line(part, "fan_ip", ADDRESS_HOURS)
         found = pd.DataFrame({"record_hash": part["record_hash"], "ip_fans_1h": earlier_kinds(part["at"].to_numpy(), part["fan_email_token"].to_numpy(), HOUR)})
         return found[part["own"].to_numpy(bool)]
 
-    fans = _in_stretches(rows, "fan_email_token", 30 * 24).applyInPandas(
+    parts = max(1, ceil(rows.count() / ROWS_AT_ONCE))
+    fans = _in_stretches(rows, "fan_email_token", FAN_HOURS, parts).applyInPandas(
         of_fan, "record_hash string, fan_attempts_24h long, fan_declines_7d long, fan_cards_30d long")
-    addresses = _in_stretches(rows, "fan_ip", 1).applyInPandas(of_address, "record_hash string, ip_fans_1h long")
+    addresses = _in_stretches(rows, "fan_ip", ADDRESS_HOURS, parts).applyInPandas(of_address, "record_hash string, ip_fans_1h long")
     return attempts.select("record_hash", "attempted_at").join(fans, "record_hash", "left").join(addresses, "record_hash", "left")
