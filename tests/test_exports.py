@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from authlens.config import DEFAULT
 from authlens.operators import marts, metrics
 from authlens.operators.analyses import gateway_failover_gain
-from authlens.operators.quality import GROUP_FLAG_COLUMNS, group_flags
+from authlens.operators.quality import GROUP_FLAG_COLUMNS, block_ranges, flag_quality_by_blocks, group_flags
 from authlens.plans import build, jobs
 from authlens.plans.workspace import named_table_path
 from authlens.sources.feed import RAW_COLUMNS, SchemaMismatch, read_feed
@@ -63,6 +63,26 @@ def test_group_flags_are_alike_on_either_side_of_their_bounds(spark, sf0001):
     assert by_scan.where("dq_issuer_name_variant").count() > 0
 
 
+def test_blocks_are_grouped_up_to_a_bound_and_all_covered():
+    assert list(block_ranges([(2, 3), (5, 2), (7, 9), (8, 1)], 5)) == [(0, 6), (7, 7), (8, 2**63 - 1)]
+    assert list(block_ranges([], 5)) == [(0, 2**63 - 1)]
+
+
+def test_many_flagged_rows_are_flagged_in_parts_without_a_shuffle_of_all_columns(spark, sf0001, monkeypatch, scratch):
+    whole = spark.read.parquet(build.build_flagged(spark, build.load_feed(spark, sf0001), build.load_maps(spark, sf0001)))
+    few = dataclasses.replace(DEFAULT, broadcast_max_flagged=20)
+    monkeypatch.setattr(build, "BLOCK_BITS", 7)
+    maps = build.load_maps(spark, sf0001)
+    parts = spark.read.parquet(build.build_flagged(spark, build.load_feed(spark, sf0001), maps, few))
+    assert parts.columns == whole.columns
+    assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
+
+    whole.drop(*[c for c in whole.columns if c.startswith("dq_") or c in ("is_payment", "is_analysis_eligible")]).withColumn(
+        "at", F.shiftright(F.monotonically_increasing_id(), 7)).write.parquet(f"{scratch}/rows")
+    plans = [p._jdf.queryExecution().executedPlan().toString() for p in flag_quality_by_blocks(spark.read.parquet(f"{scratch}/rows"), few, "at")]
+    assert len(plans) > 2 and not any("SortMergeJoin" in p or "hashpartitioning" in p for p in plans)
+
+
 def test_each_input_folder_is_published_in_its_own_place(spark):
     assert named_table_path(spark, "fact", "/a") != named_table_path(spark, "fact", "/b")
     assert named_table_path(spark, "fact", "/a/") == named_table_path(spark, "fact", "/a")
