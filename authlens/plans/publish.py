@@ -188,6 +188,10 @@ def build_all_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+# Partitions of the fact that a task writes side by side; with more, it sorts the rest.
+OPEN_FILES = 16
+
+
 def publish_fact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the fact partitioned by reporting date and gateway (overwrite);
     rows per written partition.
@@ -195,10 +199,15 @@ def publish_fact_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     The fact is written straight from its scan tasks: each task writes one
     file per (date, gateway) it holds.  Shuffling by the partition columns
     first would send a whole reporting period of one gateway to one task.
+    A task keeps the files of its few partitions open side by side; without
+    that, Spark sorts all columns of its rows by partition, which spills.
     """
     path = named_table_path(spark, "attempt_fact_partitioned", sf_dir)
-    fact = marts.fact_attempts(flagged_attempts(spark, sf_dir, DEFAULT))
-    fact.write.mode("overwrite").partitionBy("reporting_date", "gateway").parquet(path)
+    flagged_attempts(spark, sf_dir, DEFAULT)
+    unsorted = spark.newSession()
+    unsorted.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+    fact = marts.fact_attempts(flagged_attempts(unsorted, sf_dir, DEFAULT))
+    fact.write.mode("overwrite").partitionBy("reporting_date", "gateway").parquet(path, compression="zstd")
     return (
         spark.read.parquet(path)
         .groupBy("reporting_date", "gateway")

@@ -13,7 +13,7 @@ from authlens.plans.build import analysis_base, flagged_attempts
 def export(sf0001, scratch):
     """A copy of the small export that a test may change."""
     for table in ("gateway_attempts", "decline_codes", "avs_codes", "issuer_segments"):
-        shutil.copy(f"{sf0001}/{table}.parquet", scratch)
+        shutil.copyfile(f"{sf0001}/{table}.parquet", f"{scratch}/{table}.parquet")  # without a read-only mode
     return scratch
 
 
@@ -64,3 +64,16 @@ def test_full_build_reports_every_table(spark, sf0001):
     assert rows["attempt_fact"] == rows["quality_table"] == flagged.count()
     assert rows["analysis_base"] == analysis_base(flagged).count() and set(rows) == set(publish.PUBLISHED)
     assert publish.check_quality_keys_in_fact(spark, sf0001).count() == 0
+
+
+def test_partitioned_fact_is_written_without_sorting_its_rows(spark, sf0001, monkeypatch):
+    seen = []
+    fact = publish.marts.fact_attempts
+    monkeypatch.setattr(publish.marts, "fact_attempts", lambda rows: seen.append(rows.sparkSession) or fact(rows))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    for _ in range(2):  # the second run replaces the first
+        rows = publish.publish_fact_partitions(spark, sf0001).agg({"rows": "sum"}).first()[0]
+        assert rows == flagged_attempts(spark, sf0001).count()
+    # Spark sorts a partitioned write unless its session lets a task keep several files open.
+    assert all(int(s.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2 for s in seen)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
