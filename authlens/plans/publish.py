@@ -99,7 +99,7 @@ def write_published(flagged: DataFrame, out_dir: str, names: Iterable[str] = PUB
     table name -> path."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in names}
     write_concurrently(
-        (lambda name=name, path=path: docs.describe(PUBLISHED[name](flagged)).write.parquet(path)) for name, path in paths.items()
+        (lambda name=name, path=path: docs.describe(PUBLISHED[name](flagged)).write.parquet(path, compression="zstd")) for name, path in paths.items()
     )
     return paths
 

@@ -66,6 +66,16 @@ def test_full_build_reports_every_table(spark, sf0001):
     assert publish.check_quality_keys_in_fact(spark, sf0001).count() == 0
 
 
+def _files(folder):
+    return [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-")]
+
+
+def test_published_tables_are_packed_tightly(spark, sf0001, scratch):
+    paths = publish.write_published(flagged_attempts(spark, sf0001), scratch, ["attempt_fact", "quality_table"])
+    for path in paths.values():
+        assert _files(path) and all(f.endswith(".zstd.parquet") for f in _files(path))
+
+
 def test_partitioned_fact_is_written_without_sorting_its_rows(spark, sf0001, monkeypatch):
     seen = []
     fact = publish.marts.fact_attempts
