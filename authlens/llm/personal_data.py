@@ -102,7 +102,7 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
-def revealing_words(rows: DataFrame, threshold: float, contexts: int, broadcast_rows: int = 200_000) -> DataFrame:
+def revealing_words(rows: DataFrame, threshold: float, contexts: int) -> DataFrame:
     """Words that reveal an entity: ``word``, ``disclosure`` (its highest, at most 1).
 
     ``rows`` has ``row``, ``text`` and ``entities``.  A word counts once it stands near the
@@ -126,14 +126,9 @@ def revealing_words(rows: DataFrame, threshold: float, contexts: int, broadcast_
         .groupBy("word", "entity").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= contexts)
     )
-    together = stored(together.join(holding, "entity"), "words_near_entities")
-    candidates = together.select("word").distinct()
-    if together.count() <= broadcast_rows:
-        candidates = F.broadcast(candidates)
-    with_word = (
-        rows.select(F.explode(_words(F.col("text"))).alias("word")).join(candidates, "word", "left_semi")
-        .groupBy("word").agg(F.count("*").alias("with_word"))
-    )
+    together = together.join(holding, "entity")
+    # Every word is counted first: of the most frequent ones, nearly all stand near some entity of a large corpus.
+    with_word = rows.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     share = F.log2(total * F.col("both") / (F.col("with_word") * F.col("with_entity")))
     disclosure = F.try_divide(share, F.log2(total / F.col("with_entity")))
     return (
@@ -157,7 +152,7 @@ def find(
     rows = docs.select(own, F.monotonically_increasing_id().alias("row"))
     rows = stored(rows.withColumn("entities", entities(f"doc.`{text}`")), "documents_with_entities")
     texts = rows.select("row", "entities", F.col(f"doc.`{text}`").alias("text"))
-    words = stored(revealing_words(texts, threshold, contexts, broadcast_rows), "revealing_words")
+    words = stored(revealing_words(texts, threshold, contexts), "revealing_words")
     n_words = words.count()
     if n_words <= broadcast_rows:
         words = F.broadcast(words)

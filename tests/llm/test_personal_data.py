@@ -73,6 +73,14 @@ def test_words_that_reveal_an_entity_are_found_everywhere(letters):
     assert not found[5] and not any(found[i] for i in range(6, 36))
 
 
+def test_frequent_words_are_counted_before_any_join(letters):
+    rows = letters.select(F.col("doc_id").alias("row"), "text", personal_data.entities("text").alias("entities"))
+    words = personal_data.revealing_words(rows, threshold=0.7, contexts=3)
+    plan = words._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan and "LeftSemi" not in plan
+    assert "quimby" in {r.word for r in words.collect()}
+
+
 def test_copies_of_one_text_prove_nothing(spark):
     copies = documents(spark, ["note from Quimby at q@mail.example today"] * 9 + ["the house"] * 20)
     assert personal_data.find(copies).where(F.size("terms") > 0).count() == 0
