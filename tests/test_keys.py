@@ -59,3 +59,9 @@ def test_rows_without_copies_all_get_occurrence_one(spark):
     keyed = key_rows(df, columns=("vendor", "psp_reference", "amount"), stable_input=False)
     assert keyed.filter(F.col("record_occurrence") != 1).count() == 0
     assert keyed.select("transaction_key").distinct().count() == 21
+
+
+def test_hashes_are_counted_once(spark, sf0001):
+    plan = key_rows(load_feed(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    # The filter for repeated hashes would stand above their count.
+    assert "Window" in plan and "_copies" in plan and "(_copies" not in plan
