@@ -45,7 +45,7 @@ from authlens.operators.quality import (
     row_flags,
 )
 from authlens.plans.buckets import BucketedTable
-from authlens.plans.workspace import new_table_path, path_exists, write_concurrently
+from authlens.plans.workspace import kept, path_exists, write_concurrently
 from authlens.sources.feed import DELIVERY_ORDER
 from authlens.sources.maps import LookupMaps, require_unique_keys
 
@@ -95,6 +95,11 @@ STATES = {
 }
 
 
+def _small(rows: DataFrame, most: int) -> DataFrame:
+    """A written table, broadcast by joins if it has up to ``most`` rows: the other side then stays where it is."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 # Up to so many hashes of a batch are named to the scan, which then skips other buckets.
 FEW_HASHES = 1_000
 
@@ -185,10 +190,9 @@ class IncrementalFact:
             order=[c for c in DELIVERY_ORDER if c in raw.columns],
         )
         if commits:
+            hashes = kept(keyed.select("record_hash").distinct(), "batch_hashes")
             # Written first, as Spark doesn't write to a table that the same job reads.
-            path = new_table_path(self.spark, "stored_copies")
-            self.stored_copies(keyed.select("record_hash").distinct()).write.parquet(path)
-            before = self.spark.read.schema("record_hash string, _stored long").parquet(path)
+            before = _small(kept(self.stored_copies(hashes), "stored_copies"), self.cfg.broadcast_max_copies)
             keyed = keyed.join(before, "record_hash", "left").withColumn(
                 "record_occurrence", F.col("record_occurrence") + F.coalesce(F.col("_stored"), F.lit(0))
             ).withColumn(
@@ -235,4 +239,5 @@ class IncrementalFact:
         charges = state("charge").filter(F.col("approvals") > 1).select(
             *CHARGE_GROUP, F.col("first_key").alias("_first_key")
         )
-        return eligibility(apply_group_flags(self._stored_rows(), references, names, ips, charges))
+        few = [_small(kept(df, "flagged_groups"), self.cfg.broadcast_max_rows) for df in (references, names, ips, charges)]
+        return eligibility(apply_group_flags(self._stored_rows(), *few))

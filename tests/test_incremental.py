@@ -54,6 +54,19 @@ def test_merge_after_a_stop_during_the_first_commit(spark, sf0001, scratch):
     assert store.merge("b0", raw) and store.fact().count() == 50
 
 
+def test_few_flagged_groups_leave_the_stored_rows_in_place(spark, sf0001, scratch):
+    store = IncrementalFact(spark, f"{scratch}/store", load_maps(spark, sf0001), DEFAULT)
+    store.merge("b0", load_feed(spark, sf0001))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Without a guess at sizes, only what was counted is broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = store.fact()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert plan.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in plan
+
+
 def test_summaries_cover_every_batch_once():
     covers = {}
     for seq in range(70):
