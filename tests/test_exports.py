@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from authlens.config import DEFAULT
-from authlens.operators import marts, metrics
+from authlens.operators import marts, metrics, quality
 from authlens.operators.analyses import gateway_failover_gain
 from authlens.operators.quality import GROUP_FLAG_COLUMNS, block_ranges, flag_quality_by_blocks, group_flags
 from authlens.plans import build, jobs
@@ -63,6 +63,19 @@ def test_group_flags_are_alike_on_either_side_of_their_bounds(spark, sf0001):
     assert by_scan.where("dq_issuer_name_variant").count() > 0
 
 
+def test_only_rows_of_flagged_groups_are_joined_to_them(spark, sf0001, monkeypatch):
+    rows, joined = build.flagged_attempts(spark, sf0001).drop(*GROUP_FLAG_COLUMNS), []
+    join = quality.apply_group_flags
+    monkeypatch.setattr(quality, "apply_group_flags", lambda df, *groups: joined.append(df.count()) or join(df, *groups))
+    found = group_flags(rows, DEFAULT)
+    flagged = found.where("dq_psp_reference_collision OR dq_suspected_duplicate_charge").count()
+    assert 0 < flagged <= joined[0] < rows.count() / 2
+
+    shuffled = group_flags(rows, dataclasses.replace(DEFAULT, broadcast_max_groups=0))
+    assert joined[1] == rows.count()
+    assert found.exceptAll(shuffled).count() == shuffled.exceptAll(found).count() == 0
+
+
 def test_blocks_are_grouped_up_to_a_bound_and_all_covered():
     assert list(block_ranges([(2, 3), (5, 2), (7, 9), (8, 1)], 5)) == [(0, 6), (7, 7), (8, 2**63 - 1)]
     assert list(block_ranges([], 5)) == [(0, 2**63 - 1)]
