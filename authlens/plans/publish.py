@@ -162,7 +162,8 @@ def build_all(spark: SparkSession, sf_dir: str, out_dir: str, cfg: Config = DEFA
         DataTest("quality and base keys in fact", "error",
                  checks.keys_in_fact(fact, {"quality_table": quality, "analysis_base": base})),
         DataTest("missing timestamps", "warn", checks.missing_timestamps(flagged)),
-        DataTest("psp reference collisions", "warn", checks.psp_collisions(flagged)),
+        DataTest("psp reference collisions", "warn", checks.psp_collisions(
+            flagged.where("dq_psp_reference_collision OR psp_reference IS NULL"))),
         DataTest("status reason conflicts", "warn", checks.status_conflicts(flagged)),
         DataTest("suspected duplicate charges", "warn", checks.duplicate_charges(flagged)),
     ]

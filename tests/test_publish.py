@@ -70,6 +70,15 @@ def _files(folder):
     return [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-")]
 
 
+def test_the_collision_monitor_of_a_build_groups_few_rows(spark, sf0001, scratch, monkeypatch):
+    flagged, given, monitor = flagged_attempts(spark, sf0001), [], publish.checks.psp_collisions
+    monkeypatch.setattr(publish.checks, "psp_collisions", lambda rows: given.append(rows) or monitor(rows))
+    publish.build_all(spark, sf0001, f"{scratch}/marts")
+    assert given[0].count() < flagged.count() / 10
+    found, expected = monitor(given[0]), monitor(flagged)
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0 < expected.count()
+
+
 def test_published_tables_are_packed_tightly(spark, sf0001, scratch):
     paths = publish.write_published(flagged_attempts(spark, sf0001), scratch, ["attempt_fact", "quality_table"])
     for path in paths.values():
