@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from authlens.operators.scoring import learn_approvals, score_approvals, traits
@@ -36,6 +37,14 @@ def test_later_payments_of_an_export_are_foreseen_better_than_by_gateway(spark,
     assert loss(later["delivery_id"].map(found).to_numpy()) <= 0.9 * loss(later["gateway"].map(rates).to_numpy())
 
 
+def test_scoring_stores_only_what_it_reads(spark, sf0001, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, **options: stored.append(path) or write(self, path, **options))
+    jobs.score_approvals(spark, sf0001)
+    rows = [spark.read.parquet(p).columns for p in stored if "attempt_rows" in p or "flagged_attempts" in p]
+    assert len(rows) == 2 and not any({"business_action", "cvc2_response_raw", "amount_band"} & set(r) for r in rows)
+
+
 def test_no_trait_comes_from_an_answer():
     read = " ".join(str(c) for c in traits().values())
     assert not any(c in read for c in ("approved", "authorisation", "decline", "avs", "cvc", "batch", "arrived", "gateway_status"))
