@@ -25,7 +25,7 @@ partial output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,6 +38,8 @@ from authlens.operators.enrich import enrich
 from authlens.operators.keys import key_rows
 from authlens.operators.quality import (
     CHARGE_GROUP,
+    FLAG_COLUMNS,
+    GROUP_INPUT_COLUMNS,
     MISSING_FAN,
     apply_group_flags,
     charge_key,
@@ -100,6 +102,11 @@ def _small(rows: DataFrame, most: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+# What merging and flagging read of a stored row.
+MERGED_COLUMNS = (
+    "transaction_key", "record_hash", "issuer_name", "fan_country", "transaction_purpose", *GROUP_INPUT_COLUMNS, *FLAG_COLUMNS,
+)
+
 # Up to so many hashes of a batch are named to the scan, which then skips other buckets.
 FEW_HASHES = 1_000
 
@@ -122,12 +129,17 @@ def whole_state(seq: int) -> Iterator[int]:
 
 @dataclass
 class IncrementalFact:
-    """An attempt fact kept up to date batch by batch under ``store``."""
+    """An attempt fact kept up to date batch by batch under ``store``.
+
+    With ``columns``, rows are stored with those and what merging and flagging read; other
+    columns are neither worked out nor stored.  That is fixed at the first merge.
+    """
 
     spark: SparkSession
     store: str
     maps: LookupMaps
     cfg: Config = DEFAULT
+    columns: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         self.store = self.store.rstrip("/")
@@ -198,7 +210,10 @@ class IncrementalFact:
             ).withColumn(
                 "transaction_key", F.md5(F.concat_ws("|", "record_hash", F.col("record_occurrence").cast("string")))
             ).drop("_stored")
-        return row_flags(enrich(conform(keyed), self.maps, self.cfg, self._map_rows))
+        rows = row_flags(enrich(conform(keyed), self.maps, self.cfg, self._map_rows))
+        if self.columns is None:
+            return rows
+        return rows.select(*[c for c in rows.columns if c in {*MERGED_COLUMNS, *self.columns}])
 
     def merge_deliveries(self, deliveries: DataFrame, batches_at_once: int = 20) -> None:
         """Merge the batches of a dated export that the store lacks, in order of ``batch_no``.

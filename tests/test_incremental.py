@@ -45,6 +45,15 @@ def test_batches_in_any_order_equal_full_build(spark, sf0001, scratch):
     assert inc.agg(*totals).first() == full.agg(*totals).first()
 
 
+def test_a_store_keeps_only_the_columns_that_are_read(spark, sf0001, scratch):
+    raw = load_feed(spark, sf0001)
+    store = IncrementalFact(spark, f"{scratch}/store", load_maps(spark, sf0001), columns=["region"])
+    store.merge("b0", raw)
+    stored = spark.read.parquet(store.rows.part(0)).columns
+    assert "region" in stored and not {"merchant_account", "three_ds_status", "creator_share_usd"} & set(stored)
+    assert store.fact().select("region", *FLAG_COLUMNS).count() == raw.count()
+
+
 def test_merge_after_a_stop_during_the_first_commit(spark, sf0001, scratch):
     raw = load_feed(spark, sf0001).limit(50)
     store = IncrementalFact(spark, f"{scratch}/store", load_maps(spark, sf0001), DEFAULT)
